@@ -54,7 +54,11 @@ def user_average(df: DataFrame, key: str, value: str, salts: int = 32) -> DataFr
     salt = F.abs(F.xxhash64(*[F.col(c) for c in df.columns])) % F.lit(salts)
     parts = df.groupBy(key, salt.alias("__salt")).agg(
         F.sum(value).alias("__sum"), F.count(F.lit(1)).alias("__cnt"))
-    return parts.groupBy(key).agg(F.sum("__cnt").alias("cnt"), avg_merge("__sum", "__cnt").alias(f"avg_{value}"))
+    # A pandas aggregate cannot share one aggregation with built-ins; the
+    # count comes from a second grouping of the same (small) partial table.
+    counts = parts.groupBy(key).agg(F.sum("__cnt").alias("cnt"))
+    means = parts.groupBy(key).agg(avg_merge("__sum", "__cnt").alias(f"avg_{value}"))
+    return counts.join(means, key).select(key, "cnt", f"avg_{value}")
 
 
 @udtf(returnType="pos: int, word: string, len: int")
