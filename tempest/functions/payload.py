@@ -8,7 +8,7 @@ whole-stage code generation and scales with the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # White space trimmed around payloads and fields: space, tab, CR, LF.
@@ -29,49 +29,61 @@ def _trim(col: Column) -> Column:
     return F.btrim(col, F.lit(WHITESPACE))
 
 
-def parse_payload(payload: Column) -> dict[str, Column]:
-    """Column expressions for the parsed fields and the first reject reason.
+def parse_payload_columns(df: DataFrame, payload: str = "payload") -> DataFrame:
+    """Add ``reason``, ``id``, ``ts`` and ``temp`` parsed from ``payload``.
 
-    Returns a dict with ``id``, ``ts``, ``temp`` and ``reason``. ``reason`` is
-    null for a valid message; otherwise it names the first failing check in
-    the order of ``REJECT_REASONS``. The fields are only meaningful when the
-    reason is null.
-    """
-    text = _trim(payload)
-    is_empty = payload.isNull() | (text == F.lit(""))
-    is_json = text.startswith("{")
-    # A trimmed payload that starts with '{' and parses is a JSON object.
-    doc = F.when(is_json, F.try_parse_json(text))
+    ``reason`` is null for a valid message; otherwise it names the first
+    failing check in the order of ``REJECT_REASONS``. The fields are only
+    meaningful when the reason is null.
 
-    fields = F.split(text, ",", -1)
-    n_fields = F.size(fields)
+    The parse is staged as successive projections so that the JSON document,
+    the split fields and the raw texts are each computed once per row (one
+    nested expression would repeat them inside every branch that uses them).
+    Works on batch and streaming DataFrames.
+    """
+    keep = df.columns
+    text = _trim(F.col(payload))
+    staged = df.select(*keep, text.alias("__text"))
+    is_json = F.col("__text").startswith("{")
+    staged = staged.select(
+        *keep, "__text", is_json.alias("__is_json"),
+        F.when(is_json, F.try_parse_json("__text")).alias("__doc"),
+        F.when(~is_json, F.split("__text", ",", -1)).alias("__fields"))
 
     def json_text(name: str) -> Column:
         path = f"$.{name}"
-        kind = F.schema_of_variant(F.try_variant_get(doc, path, "variant"))
-        return F.when(kind.rlike(JSON_SCALAR_PATTERN), F.try_variant_get(doc, path, "string"))
-
-    def csv_text(i: int) -> Column:
-        return F.when(n_fields >= 3, _trim(F.get(fields, i)))
+        member = F.try_variant_get("__doc", path, "variant")
+        kind = F.schema_of_variant(member)
+        return F.when(kind.rlike(JSON_SCALAR_PATTERN), _trim(F.try_variant_get("__doc", path, "string")))
 
-    raw_id = F.when(is_json, _trim(json_text("id"))).otherwise(csv_text(0))
-    raw_ts = F.when(is_json, _trim(json_text("ts"))).otherwise(csv_text(1))
-    raw_temp = F.when(is_json, _trim(json_text("temp"))).otherwise(csv_text(2))
+    n_fields = F.size("__fields")
 
-    ts_ok = raw_ts.rlike(INTEGER_PATTERN) & raw_ts.try_cast("bigint").isNotNull()
+    def csv_text(i: int) -> Column:
+        return F.when(n_fields >= 3, _trim(F.get("__fields", i)))
+
+    staged = staged.select(
+        *keep, "__text", "__is_json", F.col("__doc").isNull().alias("__doc_null"),
+        n_fields.alias("__n_fields"),
+        F.when(F.col("__is_json"), json_text("id")).otherwise(csv_text(0)).alias("__id"),
+        F.when(F.col("__is_json"), json_text("ts")).otherwise(csv_text(1)).alias("__ts"),
+        F.when(F.col("__is_json"), json_text("temp")).otherwise(csv_text(2)).alias("__temp"))
+
+    raw_id, raw_ts, raw_temp = F.col("__id"), F.col("__ts"), F.col("__temp")
+    ts_value = raw_ts.try_cast("bigint")
+    ts_ok = raw_ts.rlike(INTEGER_PATTERN) & ts_value.isNotNull()
     temp_ok = raw_temp.rlike(DECIMAL_PATTERN)
-
+    is_empty = F.col(payload).isNull() | (F.col("__text") == F.lit(""))
     reason = (
         F.when(is_empty, F.lit("empty"))
-        .when(is_json & doc.isNull(), F.lit("bad_json"))
-        .when(~is_json & (n_fields < 3), F.lit("too_few_fields"))
+        .when(F.col("__is_json") & F.col("__doc_null"), F.lit("bad_json"))
+        .when(~F.col("__is_json") & (F.col("__n_fields") < 3), F.lit("too_few_fields"))
         .when(raw_id.isNull() | (raw_id == F.lit("")), F.lit("bad_id"))
         .when(raw_ts.isNull() | ~ts_ok, F.lit("bad_ts"))
         .when(raw_temp.isNull() | ~temp_ok, F.lit("bad_temp"))
     )
-    return {
-        "id": raw_id,
-        "ts": raw_ts.try_cast("bigint"),
-        "temp": raw_temp.try_cast("double"),
-        "reason": reason,
-    }
+    parsed = F.struct(reason.alias("reason"), raw_id.alias("id"), ts_value.alias("ts"),
+                      raw_temp.try_cast("double").alias("temp"))
+    # The fields come out of a one-element generator: a later filter on
+    # ``reason`` cannot be pushed below it, so it does not re-inline (and
+    # re-evaluate) the whole parse inside the filter condition.
+    return staged.select(*keep, F.inline(F.array(parsed)))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tempest.functions.payload import parse_payload
+from tempest.functions.payload import parse_payload_columns
 
 READING_COLUMNS = ["msg_id", "received_at", "channel", "id", "ts", "temp", "rt"]
 QUARANTINE_COLUMNS = ["msg_id", "received_at", "channel", "payload", "reason"]
@@ -20,14 +20,8 @@ def parse_feed(feed: DataFrame) -> DataFrame:
 
     Works on batch and streaming feeds; no rows are dropped.
     """
-    parsed = parse_payload(F.col("payload"))
-    return feed.select(
-        "msg_id", "received_at", "channel", "payload",
-        parsed["reason"].alias("reason"),
-        parsed["id"].alias("id"),
-        parsed["ts"].alias("ts"),
-        parsed["temp"].alias("temp"),
-    ).withColumn("rt", F.timestamp_seconds(F.col("ts")))
+    base = feed.select("msg_id", "received_at", "channel", "payload")
+    return parse_payload_columns(base).withColumn("rt", F.timestamp_seconds(F.col("ts")))
 
 
 def dedupe_messages(df: DataFrame) -> DataFrame:
