@@ -31,7 +31,7 @@ def _norm_value(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, (pd.Timestamp,)):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
@@ -54,9 +54,25 @@ def _norm_value(v):
     return v
 
 
+def _sort_key(row: tuple) -> tuple:
+    return tuple((x is None, str(round(x, 3)) if isinstance(x, float) else str(x)) for x in row)
+
+
 def normalize(pdf: pd.DataFrame) -> list[tuple]:
     rows = [tuple(_norm_value(v) for v in row) for row in pdf.astype(object).itertuples(index=False, name=None)]
-    return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(rows, key=_sort_key)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(got: list[tuple], want: list[tuple]) -> bool:
+    return len(got) == len(want) and all(_close(g, w) for g, w in zip(got, want))
 
 
 def diff(spark_df, con: duckdb.DuckDBPyConnection, sql: str, limit: int = 5) -> str | None:
@@ -66,7 +82,7 @@ def diff(spark_df, con: duckdb.DuckDBPyConnection, sql: str, limit: int = 5) ->
     if list(got_pdf.columns) != list(want_pdf.columns):
         return f"columns {list(got_pdf.columns)} != {list(want_pdf.columns)}"
     got, want = normalize(got_pdf), normalize(want_pdf)
-    if got == want:
+    if same_rows(got, want):
         return None
     gs, ws = set(got), set(want)
     extra, missing = sorted(gs - ws, key=str)[:limit], sorted(ws - gs, key=str)[:limit]
