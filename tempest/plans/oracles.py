@@ -199,6 +199,7 @@ SELECT msg_id, id, best.m AS max_msg_id, best.t AS ts, best.v AS temp FROM r""")
     "rolling_reduce_temp": _with(_READ, f"""
 SELECT msg_id, id, ts, max(temp) OVER ({_ARRIVAL} ROWS UNBOUNDED PRECEDING) AS temp FROM readings"""),
     "sensor_counts": _with(_READ, "SELECT id, count(*) AS ct FROM readings GROUP BY id"),
+    "sensor_counts_sql": _with(_READ, "SELECT id, count(*) AS ct FROM readings GROUP BY id"),
     "sensor_min_max": _with(_READ, "SELECT id, min(temp) AS min_temp, max(temp) AS max_temp FROM readings GROUP BY id"),
     "max_temp_by_id_ts": _with(_READ, "SELECT id, ts, max(temp) AS max_temp FROM readings GROUP BY id, ts"),
     "over_arrival_counts": _with(_READ, f"""

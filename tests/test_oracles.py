@@ -30,6 +30,7 @@ JOBS = {
     "rolling_max_by_temp": sensor_jobs.rolling_max_by_temp,
     "rolling_reduce_temp": sensor_jobs.rolling_reduce_temp,
     "sensor_counts": sensor_jobs.sensor_counts,
+    "sensor_counts_sql": sensor_jobs.sensor_counts_sql,
     "sensor_min_max": sensor_jobs.sensor_min_max,
     "max_temp_by_id_ts": sensor_jobs.max_temp_by_id_ts,
     "over_arrival_counts": sensor_jobs.over_arrival_counts,
