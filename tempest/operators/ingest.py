@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tempest.functions.payload import parse_payload_columns
+from tempest.sources.feeds import spread_small_input
 
 READING_COLUMNS = ["msg_id", "received_at", "channel", "id", "ts", "temp", "rt"]
 QUARANTINE_COLUMNS = ["msg_id", "received_at", "channel", "payload", "reason"]
@@ -20,7 +21,7 @@ def parse_feed(feed: DataFrame) -> DataFrame:
 
     Works on batch and streaming feeds; no rows are dropped.
     """
-    base = feed.select("msg_id", "received_at", "channel", "payload")
+    base = spread_small_input(feed.select("msg_id", "received_at", "channel", "payload"))
     return parse_payload_columns(base).withColumn("rt", F.timestamp_seconds(F.col("ts")))
 
 

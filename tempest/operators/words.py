@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tempest.functions.text import split_tokens
+from tempest.sources.feeds import spread_small_input
 from tempest.operators.scan import DEFAULT_CHUNK_SECONDS, Running, keyed_scan, time_chunk
 
 TOKEN_ORDER = ["received_at", "line_id", "pos"]
@@ -30,6 +31,7 @@ def separator_for(channel) -> F.Column:
 def tokens(lines: DataFrame, text_col: str = "line") -> DataFrame:
     """One row per token: line_id, pos (0-based), word, received_at (plus channel)."""
     split = split_tokens(F.col(text_col), separator_for("channel"))
+    lines = spread_small_input(lines)
     return lines.select("line_id", "received_at", "channel", F.posexplode(split).alias("pos", "word")) \
         .select("line_id", F.col("pos").cast("int").alias("pos"), "word", "received_at", "channel")
 

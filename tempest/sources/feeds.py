@@ -87,3 +87,18 @@ def stream_table(spark: SparkSession, path: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin a batch input that arrives in fewer splits than there are cores.
+
+    A feed stored as one small file is a single split, so its (CPU-heavy)
+    parsing would run in one task. Large inputs arrive in many splits and are
+    returned unchanged, so no shuffle is added where it is not needed.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
