@@ -15,12 +15,25 @@ from pyspark.sql import types as T
 
 from tempest.operators import aggregates, alerts, changelog, ingest, lateness, rolling, routing, windows
 from tempest.operators.scan import DEFAULT_CHUNK_SECONDS
+from tempest.session import checkpoint_root
 from tempest.sources.feeds import read_sensor_feed
 
 
-def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed, deduplicated readings of the sensor feed in ``data_dir``."""
-    return ingest.readings(read_sensor_feed(spark, data_dir))
+def load_readings(spark: SparkSession, data_dir: str, materialize: bool = False) -> DataFrame:
+    """Typed, deduplicated readings of the sensor feed in ``data_dir``.
+
+    With ``materialize`` the readings are written once to the session's
+    shared checkpoint folder (a reliable checkpoint) and read back from
+    there. Jobs that consume the readings in several branches - a chunked
+    scan reads them for its local pass and for its chunk summary - then parse
+    the feed once instead of once per branch, as they would when reading the
+    ingest job's readings table.
+    """
+    r = ingest.readings(read_sensor_feed(spark, data_dir))
+    if materialize:
+        checkpoint_root(spark)
+        r = r.checkpoint(eager=True)
+    return r
 
 
 # ---------------------------------------------------------------- ingest
@@ -60,7 +73,7 @@ def sensor_channel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_health_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor: volume, distinct seconds, temperature range, time span, resends, channels."""
-    r = load_readings(spark, data_dir)
+    r = load_readings(spark, data_dir, materialize=True)
     # Distinct counts are computed as two grouped stages (no COUNT DISTINCT
     # expansion over the whole input): first per (id, ts, temp, channel).
     per_value = r.groupBy("id", "ts", "temp").agg(F.count(F.lit(1)).alias("n"))
@@ -91,7 +104,7 @@ def route_split(spark: SparkSession, data_dir: str, keep=("high", "low")) -> Dat
 
 
 def route_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
-    main, side = routing.route_side_output(load_readings(spark, data_dir))
+    main, side = routing.route_side_output(load_readings(spark, data_dir, materialize=True))
     merged = routing.tag_outputs({"main": main, "side": side}, "output")
     return merged.select("msg_id", "output", "id", "ts", "temp")
 
@@ -102,14 +115,14 @@ def high_low_split_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_socket_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = load_readings(spark, data_dir).select("msg_id", "channel", "id", "ts", "temp")
+    r = load_readings(spark, data_dir, materialize=True).select("msg_id", "channel", "id", "ts", "temp")
     socket = r.filter(F.col("channel") == F.lit("socket"))
     files = r.filter(F.col("channel") == F.lit("file"))
     return routing.union_all(socket, files)
 
 
 def connect_high_low(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = load_readings(spark, data_dir)
+    r = load_readings(spark, data_dir, materialize=True)
     hot = F.col("temp") > F.lit(routing.HIGH_THRESHOLD)
     high = r.filter(hot).select("msg_id", "id", "temp")
     low = r.filter(~hot).select("msg_id", "id", "ts", "temp")
@@ -162,22 +175,22 @@ def approx_active_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------- rolling
 
 def rolling_max_temp(spark: SparkSession, data_dir: str, chunk_seconds: float = DEFAULT_CHUNK_SECONDS) -> DataFrame:
-    return rolling.rolling_max(load_readings(spark, data_dir), chunk_seconds)
+    return rolling.rolling_max(load_readings(spark, data_dir, materialize=True), chunk_seconds)
 
 
 def rolling_max_by_temp(spark: SparkSession, data_dir: str,
                         chunk_seconds: float = DEFAULT_CHUNK_SECONDS) -> DataFrame:
-    return rolling.rolling_max_by(load_readings(spark, data_dir), chunk_seconds)
+    return rolling.rolling_max_by(load_readings(spark, data_dir, materialize=True), chunk_seconds)
 
 
 def rolling_reduce_temp(spark: SparkSession, data_dir: str,
                         chunk_seconds: float = DEFAULT_CHUNK_SECONDS) -> DataFrame:
-    return rolling.rolling_reduce(load_readings(spark, data_dir), chunk_seconds)
+    return rolling.rolling_reduce(load_readings(spark, data_dir, materialize=True), chunk_seconds)
 
 
 def over_arrival_counts(spark: SparkSession, data_dir: str,
                         chunk_seconds: float = DEFAULT_CHUNK_SECONDS) -> DataFrame:
-    return rolling.over_arrival(load_readings(spark, data_dir), chunk_seconds)
+    return rolling.over_arrival(load_readings(spark, data_dir, materialize=True), chunk_seconds)
 
 
 def over_event_time_counts(spark: SparkSession, data_dir: str,
@@ -188,7 +201,7 @@ def over_event_time_counts(spark: SparkSession, data_dir: str,
     before them) are dropped first.
     """
     from tempest.operators.scan import Running, keyed_scan, time_chunk
-    traced = lateness.with_prior_max(load_readings(spark, data_dir))
+    traced = lateness.with_prior_max(load_readings(spark, data_dir, materialize=True))
     kept = traced.filter(F.col("prior_max").isNull() | (F.col("ts") >= F.col("prior_max")))
     out = keyed_scan(kept, ["id"], ["rt"], time_chunk("rt", chunk_seconds), running=[
         Running("ct", "count", F.lit(1)), Running("max_temp", "max", F.col("temp"))], range_frame=True)
@@ -196,30 +209,30 @@ def over_event_time_counts(spark: SparkSession, data_dir: str,
 
 
 def count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return changelog.count_changelog(load_readings(spark, data_dir))
+    return changelog.count_changelog(load_readings(spark, data_dir, materialize=True))
 
 
 def min_max_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return changelog.min_max_changelog(load_readings(spark, data_dir))
+    return changelog.min_max_changelog(load_readings(spark, data_dir, materialize=True))
 
 
 # ---------------------------------------------------------------- alerts
 
 def jump_alert(spark: SparkSession, data_dir: str, limit: float = 10.0) -> DataFrame:
-    return alerts.jump_alert(load_readings(spark, data_dir), limit)
+    return alerts.jump_alert(load_readings(spark, data_dir, materialize=True), limit)
 
 
 def trend_route(spark: SparkSession, data_dir: str) -> DataFrame:
-    return alerts.trend_route(load_readings(spark, data_dir))
+    return alerts.trend_route(load_readings(spark, data_dir, materialize=True))
 
 
 def no_drop_alert(spark: SparkSession, data_dir: str, interval_s: int = 10) -> DataFrame:
-    return alerts.no_drop_alert(load_readings(spark, data_dir), interval_s)
+    return alerts.no_drop_alert(load_readings(spark, data_dir, materialize=True), interval_s)
 
 
 def sensor_alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor: readings, jump alerts, largest jump, side routes, no-drop alerts."""
-    r = load_readings(spark, data_dir)
+    r = load_readings(spark, data_dir, materialize=True)
     counts = r.groupBy("id").agg(F.count(F.lit(1)).alias("readings"))
     jumps = alerts.jump_alert(r).groupBy("id").agg(F.count(F.lit(1)).alias("jumps"), F.max("diff").alias("max_jump"))
     sides = alerts.trend_route(r).filter(F.col("route") == F.lit("side")).groupBy("id").agg(
@@ -235,7 +248,7 @@ def sensor_alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delayed_followups(spark: SparkSession, data_dir: str, delay_ms: int = 2000) -> DataFrame:
     """Every reading as a 'record' row plus one 'timer' row per distinct (id, time + delay)."""
-    r = load_readings(spark, data_dir)
+    r = load_readings(spark, data_dir, materialize=True)
     at = F.timestamp_millis(F.floor(F.unix_micros("received_at") / F.lit(1000)))
     records = r.select(F.lit("record").alias("kind"), "id", at.alias("at"), "msg_id")
     timers = r.select("id", (F.unix_millis(at) + F.lit(delay_ms)).alias("t")).distinct().select(
@@ -287,14 +300,14 @@ def session_proctime_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_tumble_temps(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = windows.count_tumble(load_readings(spark, data_dir), ["id"], rolling.ARRIVAL, "received_at", 5, [
+    out = windows.count_tumble(load_readings(spark, data_dir, materialize=True), ["id"], rolling.ARRIVAL, "received_at", 5, [
         F.sum("temp").alias("sum_temp"), F.max("temp").alias("max_temp"),
         F.max_by("msg_id", "__n").alias("last_msg_id")])
     return out.select("id", "window_no", "cnt", "sum_temp", "max_temp", "last_msg_id")
 
 
 def count_slide_temps(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = windows.count_slide(load_readings(spark, data_dir), ["id"], rolling.ARRIVAL, "received_at", 5, 2, [
+    out = windows.count_slide(load_readings(spark, data_dir, materialize=True), ["id"], rolling.ARRIVAL, "received_at", 5, 2, [
         F.sum("temp").alias("sum_temp"), F.max("temp").alias("max_temp"),
         F.max_by("msg_id", "__n").alias("msg_id")])
     return out.select("id", "n", "cnt", "sum_temp", "max_temp", "msg_id")
@@ -303,41 +316,41 @@ def count_slide_temps(spark: SparkSession, data_dir: str) -> DataFrame:
 # -------------------------------------------------------------- lateness
 
 def watermark_trace(spark: SparkSession, data_dir: str, delay_s: int = 2) -> DataFrame:
-    return lateness.watermark_trace(load_readings(spark, data_dir), delay_s)
+    return lateness.watermark_trace(load_readings(spark, data_dir, materialize=True), delay_s)
 
 
 def ascending_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lateness.ascending_violations(load_readings(spark, data_dir))
+    return lateness.ascending_violations(load_readings(spark, data_dir, materialize=True))
 
 
 def tumble_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    traced = lateness.with_watermark(load_readings(spark, data_dir), 2)
+    traced = lateness.with_watermark(load_readings(spark, data_dir, materialize=True), 2)
     return lateness.late_corrected_counts(traced, 5, 5, 2)
 
 
 def late_rows_side(spark: SparkSession, data_dir: str) -> DataFrame:
-    traced = lateness.with_watermark(load_readings(spark, data_dir), 2)
+    traced = lateness.with_watermark(load_readings(spark, data_dir, materialize=True), 2)
     return lateness.rejected_everywhere(traced, 5, 5, 2)
 
 
 def sliding_max_temp(spark: SparkSession, data_dir: str) -> DataFrame:
-    traced = lateness.with_watermark(load_readings(spark, data_dir), 2)
+    traced = lateness.with_watermark(load_readings(spark, data_dir, materialize=True), 2)
     return lateness.sliding_max_on_time(traced, 30, 5)
 
 
 def sliding_count_late(spark: SparkSession, data_dir: str) -> DataFrame:
-    traced = lateness.with_watermark(load_readings(spark, data_dir), 2)
+    traced = lateness.with_watermark(load_readings(spark, data_dir, materialize=True), 2)
     return lateness.late_corrected_counts(traced, 30, 5, 2)
 
 
 def sliding_count_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    traced = lateness.with_watermark(load_readings(spark, data_dir), 2)
+    traced = lateness.with_watermark(load_readings(spark, data_dir, materialize=True), 2)
     return lateness.rejected_everywhere(traced, 30, 5, 2)
 
 
 def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor: readings behind the watermark, rejected readings and largest arrival delay."""
-    traced = lateness.with_watermark(load_readings(spark, data_dir), 2)
+    traced = lateness.with_watermark(load_readings(spark, data_dir, materialize=True), 2)
     behind = F.coalesce(F.col("ts") <= F.col("wm"), F.lit(False))
     last_end = F.floor(F.col("ts") / F.lit(5)) * F.lit(5) + F.lit(5)
     rejected = F.coalesce(F.col("wm") >= last_end + F.lit(2), F.lit(False))

@@ -87,7 +87,7 @@ def monitor(readings: DataFrame, count_store: DataFrame) -> tuple[DataFrame, Dat
 
 
 def monitor_counts_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    alert_rows, _store = monitor(load_readings(spark, data_dir), read_count_store(spark, data_dir))
+    alert_rows, _store = monitor(load_readings(spark, data_dir, materialize=True), read_count_store(spark, data_dir))
     return alert_rows
 
 
