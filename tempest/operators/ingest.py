@@ -21,7 +21,7 @@ def parse_feed(feed: DataFrame) -> DataFrame:
 
     Works on batch and streaming feeds; no rows are dropped.
     """
-    base = spread_small_input(feed.select("msg_id", "received_at", "channel", "payload"))
+    base = spread_small_input(feed.select("msg_id", "received_at", "channel", "payload"), "msg_id")
     return parse_payload_columns(base).withColumn("rt", F.timestamp_seconds(F.col("ts")))
 
 

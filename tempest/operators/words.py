@@ -31,7 +31,7 @@ def separator_for(channel) -> F.Column:
 def tokens(lines: DataFrame, text_col: str = "line") -> DataFrame:
     """One row per token: line_id, pos (0-based), word, received_at (plus channel)."""
     split = split_tokens(F.col(text_col), separator_for("channel"))
-    lines = spread_small_input(lines)
+    lines = spread_small_input(lines, "line_id")
     return lines.select("line_id", "received_at", "channel", F.posexplode(split).alias("pos", "word")) \
         .select("line_id", F.col("pos").cast("int").alias("pos"), "word", "received_at", "channel")
 

@@ -89,16 +89,19 @@ def stream_table(spark: SparkSession, path: str, name: str,
     return reader.parquet(path)
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin a batch input that arrives in fewer splits than there are cores.
+def spread_small_input(df: DataFrame, key: str) -> DataFrame:
+    """Hash-spread a batch input that arrives in fewer splits than there are cores.
 
     A feed stored as one small file is a single split, so its (CPU-heavy)
-    parsing would run in one task. Large inputs arrive in many splits and are
-    returned unchanged, so no shuffle is added where it is not needed.
+    parsing would run in one task. Spreading by ``key`` (the message or line
+    id) also pre-partitions the rows for the deduplication that follows,
+    which groups by columns including the key, so that step needs no
+    exchange of its own. Large inputs arrive in many splits and are returned
+    unchanged.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, key)
     return df
