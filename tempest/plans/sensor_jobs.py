@@ -9,6 +9,7 @@ here every job derives them from the feed so it can run on its own.
 from __future__ import annotations
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,17 +23,21 @@ from tempest.sources.feeds import read_sensor_feed
 def load_readings(spark: SparkSession, data_dir: str, materialize: bool = False) -> DataFrame:
     """Typed, deduplicated readings of the sensor feed in ``data_dir``.
 
-    With ``materialize`` the readings are written once to the session's
-    shared checkpoint folder (a reliable checkpoint) and read back from
-    there. Jobs that consume the readings in several branches - a chunked
-    scan reads them for its local pass and for its chunk summary - then parse
-    the feed once instead of once per branch, as they would when reading the
-    ingest job's readings table.
+    With ``materialize`` the readings are saved once as a reliable
+    checkpoint in the session's shared checkpoint folder, which survives the
+    loss of executors, and later stages read them from there. Jobs that
+    consume the readings in several branches - a chunked scan reads them for
+    its local pass and for its chunk summary - then parse the feed once
+    instead of once per branch, as they would when reading the ingest job's
+    readings table. The rows are held in executor storage only while the
+    checkpoint is written, so the plan is computed once.
     """
     r = ingest.readings(read_sensor_feed(spark, data_dir))
     if materialize:
         checkpoint_root(spark)
-        r = r.checkpoint(eager=True)
+        held = r.persist(StorageLevel.MEMORY_AND_DISK)
+        r = held.checkpoint(eager=True)
+        held.unpersist()
     return r
 
 
