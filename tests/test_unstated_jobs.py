@@ -138,3 +138,14 @@ def test_process_function_outputs(spark, small):
     distinct_timers = con.execute(oracles._with(oracles.READINGS_CTE,
                                                 "SELECT count(DISTINCT (id, rcv_us)) FROM readings")).fetchone()[0]
     assert counts["main"] == n and counts["high"] == hot and counts["timer"] == distinct_timers
+
+
+def test_index_documents_round_trip(spark, small):
+    import json
+    folder, con = small
+    rows = sink_jobs.readings_index_append(spark, folder).collect()
+    n = con.execute(oracles._with(oracles.READINGS_CTE, "SELECT count(*) FROM readings")).fetchone()[0]
+    assert len(rows) == n == len({r.doc_id for r in rows})
+    for r in rows:
+        body = json.loads(r.body)
+        assert body == {"id": r.id, "temp": r.temp}
