@@ -101,7 +101,12 @@ def spread_small_input(df: DataFrame, key: str) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) keep the input as is.
+        return df
+    if splits < cores:
         return df.repartition(cores, key)
     return df
