@@ -63,3 +63,17 @@ def union_all(*frames: DataFrame) -> DataFrame:
     for df in frames[1:]:
         out = out.unionByName(df)
     return out
+
+
+def key_by(df: DataFrame, keys: list[str], partitions: int | None = None) -> DataFrame:
+    """Bring rows with equal keys into the same partition without changing them.
+
+    Grouped operators do this implicitly; use it before per-partition code
+    (``mapInPandas``) that must see all rows of a key together.
+    """
+    return df.repartition(partitions, *keys) if partitions else df.repartition(*keys)
+
+
+def with_processing_time(df: DataFrame, name: str = "pt") -> DataFrame:
+    """Add the wall-clock processing time (fixed per micro-batch on streams)."""
+    return df.withColumn(name, F.current_timestamp())

@@ -59,3 +59,17 @@ def merge_by_key(current: DataFrame, updates: DataFrame, key: str, value_cols: l
     joined = current.join(u, key, "full_outer")
     hit = F.col("__hit").isNotNull()
     return joined.select(key, *[F.when(hit, F.col(f"__u_{c}")).otherwise(F.col(c)).alias(c) for c in value_cols])
+
+
+def encode_rows(df: DataFrame, cols: list[str], fmt: str = "json") -> DataFrame:
+    """Encode the listed columns of each row as one ``value``: json, csv or a string map."""
+    row = F.struct(*[F.col(c) for c in cols])
+    if fmt == "json":
+        value = F.to_json(row)
+    elif fmt == "csv":
+        value = F.to_csv(row)
+    elif fmt == "map":
+        value = F.create_map(*[x for c in cols for x in (F.lit(c), F.col(c).cast("string"))])
+    else:
+        raise ValueError(f"unknown format {fmt!r}")
+    return df.select(*[c for c in df.columns if c not in cols], value.alias("value"))

@@ -79,3 +79,18 @@ def write_jdbc_upsert(df: DataFrame, url: str, table: str, properties: dict[str,
 def write_jdbc_append(df: DataFrame, url: str, table: str, properties: dict[str, str]) -> None:
     """Insert rows into a database table in batches."""
     df.write.mode("append").option("batchsize", "1000").jdbc(url, table, properties=properties)
+
+
+def write_hash(df: DataFrame, client_factory: Callable[[], object], hash_name: str,
+               field: str = "field", value: str = "value", batch_size: int = 500) -> None:
+    """Set ``field -> value`` in a key-value hash, pipelined per partition.
+
+    ``client_factory`` returns a client with ``hset(name, mapping=...)`` (the
+    common key-value client interface). Setting is idempotent, so replays
+    leave the same hash.
+    """
+
+    def send(client, rows) -> None:
+        client.hset(hash_name, mapping={r[field]: r[value] for r in rows})
+
+    foreach_partition_bulk(df.select(field, value), client_factory, send, batch_size)
