@@ -176,3 +176,13 @@ def test_chunked_scan_matches_plain_scan(spark, chunk):
     want = pdf.set_index("msg_id")[["n", "mx", "before"]]
     assert (got["n"] == want["n"]).all() and (got["mx"] == want["mx"]).all()
     assert got["before"].fillna(99).equals(want["before"].fillna(99))
+
+
+def test_no_drop_alert_across_small_batches(spark):
+    # Tiny Arrow batches make runs straddle batch boundaries.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        test_no_drop_alert_brute_force(spark)
+        test_no_drop_alert_example(spark)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
