@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tempest.session import new_work_dir
 from tempest.streaming import ingest as stream_ingest
+from tempest.streaming import word_count as stream_words
 
 
 def feed_glob(data_dir: str, name: str) -> str:
@@ -27,3 +29,34 @@ def sensor_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = Non
                                        max_files_per_trigger=None)
     query.awaitTermination()
     return stream_ingest.read_readings(spark, out)
+
+
+def _topic_word_counts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Run the streaming word count over the topic channel; return the upserted table."""
+    work_dir = new_work_dir(spark, name)
+    out, ckpt = os.path.join(work_dir, "out"), os.path.join(work_dir, "checkpoint")
+    query = stream_words.start_word_count(spark, feed_glob(data_dir, "word_feed"), out, ckpt,
+                                          max_files_per_trigger=None, channel="topic")
+    query.awaitTermination()
+    return stream_words.current_counts(spark, out)
+
+
+def word_count_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One search-index document per topic word, replaced as its count rises.
+
+    Returns the final documents: doc_id (the word), id, sumCount. The body
+    sent to the index is ``index_body`` of these rows.
+    """
+    counts = _topic_word_counts(spark, data_dir, "word_index")
+    return counts.select(F.col("word").alias("doc_id"), F.col("word").alias("id"), F.col("cnt").alias("sumCount"))
+
+
+def index_body(docs: DataFrame) -> DataFrame:
+    """The JSON body of each word document: {"id": word, "sumCount": n}."""
+    return docs.select("doc_id", F.to_json(F.struct("id", "sumCount")).alias("body"))
+
+
+def word_count_to_db(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word table (id primary key, ct) after upserting the streaming topic counts."""
+    counts = _topic_word_counts(spark, data_dir, "word_db")
+    return counts.select(F.col("word").alias("id"), F.col("cnt").alias("ct"))

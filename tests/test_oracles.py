@@ -67,8 +67,8 @@ JOBS = {
     "word_count_without_stopword": word_jobs.word_count_without_stopword,
     "rolling_word_count": word_jobs.rolling_word_count,
     "distinct_words_first_seen": word_jobs.distinct_words_first_seen,
-    "word_count_to_index": sink_jobs.word_count_to_index,
-    "word_count_to_db": sink_jobs.word_count_to_db,
+    "word_count_to_index": stream_jobs.word_count_to_index,
+    "word_count_to_db": stream_jobs.word_count_to_db,
     "word_tumble_proctime": word_jobs.word_tumble_proctime,
     "word_slide_proctime": word_jobs.word_slide_proctime,
     "word_session_proctime": word_jobs.word_session_proctime,

@@ -149,3 +149,23 @@ def test_index_documents_round_trip(spark, small):
     for r in rows:
         body = json.loads(r.body)
         assert body == {"id": r.id, "temp": r.temp}
+
+
+def test_batch_files_replay_adds_nothing(spark, tmp_path):
+    from tempest.sinks.writers import write_batch_files
+    df = spark.range(10).selectExpr("cast(id as string) as value")
+    folder = str(tmp_path / "out")
+    write_batch_files(df, folder, 0, fmt="text")
+    write_batch_files(df, folder, 0, fmt="text")
+    write_batch_files(df, folder, 1, fmt="text")
+    assert spark.read.text(folder).count() == 20
+
+
+def test_word_documents_encode_as_json(spark, small):
+    import json
+    from tempest.plans import stream_jobs
+    folder, _ = small
+    docs = stream_jobs.word_count_to_index(spark, folder)
+    for row in stream_jobs.index_body(docs).collect():
+        body = json.loads(row.body)
+        assert body["id"] == row.doc_id and body["sumCount"] >= 1
