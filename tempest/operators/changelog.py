@@ -14,7 +14,7 @@ from tempest.operators.rolling import ARRIVAL
 from tempest.operators.scan import DEFAULT_CHUNK_SECONDS, Running, keyed_scan, time_chunk
 
 
-def count_changelog(readings: DataFrame, chunk_seconds: float = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+def count_changelog(readings: DataFrame, chunk_seconds: float | None = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Per-sensor reading count as -old/+new changes, one pair per reading."""
     counted = keyed_scan(readings, ["id"], ARRIVAL, time_chunk("received_at", chunk_seconds),
                          running=[Running("ct", "count", F.lit(1))])
@@ -26,7 +26,7 @@ def count_changelog(readings: DataFrame, chunk_seconds: float = DEFAULT_CHUNK_SE
     return out.select("msg_id", F.col("c.is_add").alias("is_add"), "id", F.col("c.ct").alias("ct"))
 
 
-def min_max_changelog(readings: DataFrame, chunk_seconds: float = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+def min_max_changelog(readings: DataFrame, chunk_seconds: float | None = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Per-sensor (min, max) temperature changes; silent when a reading changes neither."""
     scanned = keyed_scan(readings, ["id"], ARRIVAL, time_chunk("received_at", chunk_seconds), running=[
         Running("min_temp", "min", F.col("temp")),

@@ -20,12 +20,12 @@ def arrival_key() -> list[Column]:
 
 
 def _scan(readings: DataFrame, running=(), previous=(), keys=("id",), order=ARRIVAL,
-          chunk_seconds: float = DEFAULT_CHUNK_SECONDS, time_col: str = "received_at") -> DataFrame:
+          chunk_seconds: float | None = DEFAULT_CHUNK_SECONDS, time_col: str = "received_at") -> DataFrame:
     return keyed_scan(readings, list(keys), list(order), time_chunk(time_col, chunk_seconds),
                       running=list(running), previous=list(previous))
 
 
-def rolling_max(readings: DataFrame, chunk_seconds: float = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+def rolling_max(readings: DataFrame, chunk_seconds: float | None = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Running maximum temperature; ``ts`` stays the key's first reading's ts."""
     first = F.struct(*arrival_key(), F.col("ts").alias("ts"))
     out = _scan(readings, running=[Running("first", "min", first), Running("max_temp", "max", F.col("temp"))],
@@ -33,7 +33,7 @@ def rolling_max(readings: DataFrame, chunk_seconds: float = DEFAULT_CHUNK_SECOND
     return out.select("msg_id", "id", F.col("first.ts").alias("ts"), "max_temp")
 
 
-def rolling_max_by(readings: DataFrame, chunk_seconds: float = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+def rolling_max_by(readings: DataFrame, chunk_seconds: float | None = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """The whole reading holding the running maximum; the earliest wins ties."""
     best = F.struct(
         F.col("temp").alias("temp"),
@@ -47,13 +47,13 @@ def rolling_max_by(readings: DataFrame, chunk_seconds: float = DEFAULT_CHUNK_SEC
                       F.col("best.ts").alias("ts"), F.col("best.temp").alias("temp"))
 
 
-def rolling_reduce(readings: DataFrame, chunk_seconds: float = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+def rolling_reduce(readings: DataFrame, chunk_seconds: float | None = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Running fold keeping the current ts and the highest temperature so far."""
     out = _scan(readings, running=[Running("max_temp", "max", F.col("temp"))], chunk_seconds=chunk_seconds)
     return out.select("msg_id", "id", "ts", F.col("max_temp").alias("temp"))
 
 
-def over_arrival(readings: DataFrame, chunk_seconds: float = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+def over_arrival(readings: DataFrame, chunk_seconds: float | None = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Running count and maximum per id in arrival (processing-time) order."""
     out = _scan(readings, running=[Running("cnt", "count", F.lit(1)), Running("max_temp", "max", F.col("temp"))],
                 chunk_seconds=chunk_seconds)
@@ -61,14 +61,14 @@ def over_arrival(readings: DataFrame, chunk_seconds: float = DEFAULT_CHUNK_SECON
 
 
 def with_arrival_number(df: DataFrame, keys: list[str], order: list[str], time_col: str,
-                        name: str = "n", chunk_seconds: float = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+                        name: str = "n", chunk_seconds: float | None = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Number each key's rows 1, 2, ... in ``order``."""
     return keyed_scan(df, keys, order, time_chunk(time_col, chunk_seconds),
                       running=[Running(name, "count", F.lit(1))])
 
 
 def with_previous(readings: DataFrame, cols: dict[str, Column], keys=("id",), order=ARRIVAL,
-                  chunk_seconds: float = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+                  chunk_seconds: float | None = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Add the previous row's values (per key, arrival order) as new columns."""
     return _scan(readings, previous=[Previous(n, c) for n, c in cols.items()], keys=keys, order=order,
                  chunk_seconds=chunk_seconds)

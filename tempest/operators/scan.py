@@ -7,9 +7,10 @@ task, so a sensor or word holding a large share of the data becomes one huge
 task. The scans here use the classic two-level prefix scan instead:
 
 1. rows are split into *chunks* by a time bucket that is monotone in the
-   order (``chunk_seconds`` wide), and each (key, chunk) is scanned locally
-   with a window - these groups are bounded by the key's rate times the
-   chunk width, however hot the key;
+   order, and each (key, chunk) is scanned locally with a window - these
+   groups are bounded by the key's rate times the chunk width, however hot
+   the key; by default the width is sized from the data so that the hottest
+   key has about ``TARGET_ROWS_PER_CHUNK`` rows per chunk;
 2. one summary row per (key, chunk) - a partial aggregate computed before the
    shuffle - is scanned over the chunks of each key to get the carry-in from
    all earlier chunks; this table has at most one row per non-empty chunk;
@@ -28,19 +29,70 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Default chunk width. Rows per (key, chunk) are the key's rate times this.
-DEFAULT_CHUNK_SECONDS = 300
+# Default chunk width: None sizes chunks from the data (``auto_chunk_seconds``).
+DEFAULT_CHUNK_SECONDS = None
+# Rows per (key, chunk) that automatic sizing aims for at the hottest key.
+TARGET_ROWS_PER_CHUNK = 1_000_000
+# Width used when the data gives no rate (empty input).
+FALLBACK_CHUNK_SECONDS = 3600.0
 
 _CHUNK = "__chunk"
 
 
-def time_chunk(time_col: str | Column, seconds: float) -> Column:
-    """Bucket number of a timestamp (or epoch-seconds number) column."""
+@dataclass(frozen=True)
+class ChunkBy:
+    """Chunks of a time column, ``seconds`` wide (None: sized from the data)."""
+
+    time_col: str
+    seconds: float | None = None
+
+
+def time_chunk(time_col: str | Column, seconds: float | None):
+    """Bucket number of a timestamp column, or a ``ChunkBy`` to size later.
+
+    With ``seconds`` None the width is chosen from the data by the scan that
+    receives it.
+    """
+    if seconds is None:
+        return ChunkBy(time_col)
     col = F.col(time_col) if isinstance(time_col, str) else time_col
     micros = F.unix_micros(col.cast("timestamp"))
     return F.floor(micros / F.lit(int(seconds * 1_000_000))).cast("long")
 
 
+def auto_chunk_seconds(df: DataFrame, keys: list[str], time_col: str,
+                       target_rows: int = TARGET_ROWS_PER_CHUNK, chunks_per_core: int = 4) -> float:
+    """Chunk width from the data: bounded rows per chunk, enough chunks to spread.
+
+    One aggregation over the key and time columns (partially aggregated
+    before its shuffle) gives each key's row count and time span. The width
+    puts at most about ``target_rows`` of the hottest key in one chunk, and
+    cuts the whole span into at least ``chunks_per_core`` chunks per core so
+    that a scan without keys (or with few keys) still runs in parallel.
+    Only two numbers reach the driver.
+    """
+    t = F.unix_micros(F.col(time_col).cast("timestamp"))
+    grouped = df.groupBy(*keys) if keys else df.groupBy()
+    stats = grouped.agg(F.count(F.lit(1)).alias("n"), F.min(t).alias("lo"), F.max(t).alias("hi"))
+    span_s = (F.col("hi") - F.col("lo")) / F.lit(1e6)
+    row = stats.agg(F.max(F.col("n") / F.greatest(span_s, F.lit(1.0))).alias("rate"),
+                    ((F.max("hi") - F.min("lo")) / F.lit(1e6)).alias("span")).first()
+    if row is None or not row["rate"]:
+        return FALLBACK_CHUNK_SECONDS
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    by_rows = float(target_rows) / float(row["rate"])
+    by_spread = max(float(row["span"] or 0.0), 1.0) / float(chunks_per_core * cores)
+    return max(1.0, min(by_rows, by_spread))
+
+
+def chunk_column(df: DataFrame, keys: list[str], chunk) -> Column:
+    """Resolve a chunk given as a column or as ``ChunkBy`` into a column."""
+    if isinstance(chunk, ChunkBy):
+        seconds = chunk.seconds or auto_chunk_seconds(df, keys, chunk.time_col)
+        return time_chunk(chunk.time_col, seconds)
+    return chunk
+
+
 @dataclass(frozen=True)
 class Running:
     """One running aggregate: ``kind`` in count, sum, max, min.
@@ -98,7 +150,8 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[str], chunk: Column,
     """Add running aggregates and previous-row values per key in ``order``.
 
     ``chunk`` must be non-decreasing along ``order`` within a key (a time
-    bucket of the leading order column). ``order`` must be unique per key
+    bucket of the leading order column, from ``time_chunk``; a ``ChunkBy``
+    without a width is sized from the data). ``order`` must be unique per key
     unless ``range_frame`` is set, in which case rows with an equal (single)
     order value share their result, as a SQL ``RANGE`` frame does; ties must
     then fall in one chunk, which holds when the chunk is derived from that
@@ -107,7 +160,7 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[str], chunk: Column,
     keys = list(keys)
     order_cols = [F.col(c) for c in order]
     part = keys + [_CHUNK]
-    base = df.withColumn(_CHUNK, chunk)
+    base = df.withColumn(_CHUNK, chunk_column(df, keys, chunk))
 
     w_local = Window.partitionBy(*part).orderBy(*order_cols)
     if range_frame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tempest.operators.grouped import map_sorted_groups
-from tempest.operators.scan import DEFAULT_CHUNK_SECONDS, Running, keyed_scan, time_chunk
+from tempest.operators.scan import DEFAULT_CHUNK_SECONDS, Running, chunk_column, keyed_scan, time_chunk
 
 _US = 1_000_000
 
@@ -66,7 +66,7 @@ def gapped_window_counts(df: DataFrame, keys: list[str], time_col: str, size_s:
 
 def sessions(df: DataFrame, keys: list[str], time_col: str, gap_s: int,
              partial_aggs: dict[str, tuple[str, Column]],
-             chunk_seconds: float = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+             chunk_seconds: float | None = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Gap-based sessions per key with combinable aggregates.
 
     ``partial_aggs`` maps an output name to (kind, expression) with kind in
@@ -82,7 +82,7 @@ def sessions(df: DataFrame, keys: list[str], time_col: str, gap_s: int,
     gap = f"{gap_s} seconds"
     combine = {"count": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
     first_level = {"count": F.count, "sum": F.sum, "min": F.min, "max": F.max}
-    chunked = df.withColumn("__chunk", time_chunk(time_col, chunk_seconds))
+    chunked = df.withColumn("__chunk", chunk_column(df, keys, time_chunk(time_col, chunk_seconds)))
     partial = chunked.groupBy(*keys, "__chunk", F.session_window(time_col, gap).alias("sw")).agg(
         F.min(time_col).alias("__first"), F.max(time_col).alias("__last"),
         *[first_level[k](e).alias(n) for n, (k, e) in partial_aggs.items()])
@@ -100,7 +100,7 @@ def sessions(df: DataFrame, keys: list[str], time_col: str, gap_s: int,
 
 
 def count_tumble(df: DataFrame, keys: list[str], order: list[str], time_col: str, size: int,
-                 aggs: list[Column], chunk_seconds: float = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+                 aggs: list[Column], chunk_seconds: float | None = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Complete groups of ``size`` consecutive rows per key (tail dropped).
 
     Rows are numbered per key in ``order``; rows n = size*k+1 .. size*k+size
@@ -115,7 +115,7 @@ def count_tumble(df: DataFrame, keys: list[str], order: list[str], time_col: str
 
 
 def count_slide(df: DataFrame, keys: list[str], order: list[str], time_col: str, size: int, slide: int,
-                aggs: list[Column], chunk_seconds: float = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+                aggs: list[Column], chunk_seconds: float | None = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """At every ``slide``-th row of a key, aggregate its last ``size`` rows or fewer.
 
     Row n belongs to the windows fired at rows m = n .. n+size-1 with

@@ -41,7 +41,7 @@ def word_count(toks: DataFrame) -> DataFrame:
     return toks.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def rolling_word_count(toks: DataFrame, chunk_seconds: float = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+def rolling_word_count(toks: DataFrame, chunk_seconds: float | None = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Each token with its word's running count in token arrival order."""
     out = keyed_scan(toks, ["word"], TOKEN_ORDER, time_chunk("received_at", chunk_seconds),
                      running=[Running("running", "count", F.lit(1))])

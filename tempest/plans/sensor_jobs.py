@@ -179,27 +179,27 @@ def approx_active_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------- rolling
 
-def rolling_max_temp(spark: SparkSession, data_dir: str, chunk_seconds: float = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+def rolling_max_temp(spark: SparkSession, data_dir: str, chunk_seconds: float | None = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     return rolling.rolling_max(load_readings(spark, data_dir, materialize=True), chunk_seconds)
 
 
 def rolling_max_by_temp(spark: SparkSession, data_dir: str,
-                        chunk_seconds: float = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+                        chunk_seconds: float | None = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     return rolling.rolling_max_by(load_readings(spark, data_dir, materialize=True), chunk_seconds)
 
 
 def rolling_reduce_temp(spark: SparkSession, data_dir: str,
-                        chunk_seconds: float = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+                        chunk_seconds: float | None = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     return rolling.rolling_reduce(load_readings(spark, data_dir, materialize=True), chunk_seconds)
 
 
 def over_arrival_counts(spark: SparkSession, data_dir: str,
-                        chunk_seconds: float = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+                        chunk_seconds: float | None = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     return rolling.over_arrival(load_readings(spark, data_dir, materialize=True), chunk_seconds)
 
 
 def over_event_time_counts(spark: SparkSession, data_dir: str,
-                           chunk_seconds: float = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+                           chunk_seconds: float | None = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Running count and max per sensor in event-time order, ties sharing a result.
 
     Readings behind the ascending watermark (ts below the largest ts seen
@@ -293,14 +293,14 @@ def slide_gapped_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_event(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = windows.sessions(load_readings(spark, data_dir), ["id"], "rt", 5, {
+    out = windows.sessions(load_readings(spark, data_dir, materialize=True), ["id"], "rt", 5, {
         "cnt": ("count", F.lit(1)), "min_temp": ("min", F.col("temp")), "max_temp": ("max", F.col("temp"))})
     return out.select("id", "session_start", "session_end", F.col("cnt").cast("long").alias("cnt"),
                       "min_temp", "max_temp")
 
 
 def session_proctime_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = windows.sessions(load_readings(spark, data_dir), ["id"], "received_at", 5, {"cnt": ("count", F.lit(1))})
+    out = windows.sessions(load_readings(spark, data_dir, materialize=True), ["id"], "received_at", 5, {"cnt": ("count", F.lit(1))})
     return out.select("id", "session_start", "session_end", F.col("cnt").cast("long").alias("cnt"))
 
 
