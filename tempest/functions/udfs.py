@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf, udtf
 
+from tempest.session import ship_library
+
 ID_LENGTH_FUNCTION = "id_len"
 AVG_MERGE_FUNCTION = "avg_merge"
 
@@ -51,6 +53,7 @@ def user_average(df: DataFrame, key: str, value: str, salts: int = 32) -> DataFr
     Merge and get the value: the registered ``avg_merge`` over at most
     ``salts`` accumulator rows per key.
     """
+    ship_library(df.sparkSession)
     salt = F.abs(F.xxhash64(*[F.col(c) for c in df.columns])) % F.lit(salts)
     parts = df.groupBy(key, salt.alias("__salt")).agg(
         F.sum(value).alias("__sum"), F.count(F.lit(1)).alias("__cnt"))

@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from tempest.session import ship_library
+
 
 def map_with_resource(df: DataFrame, open_resource: Callable[[], object],
                       fn: Callable[[object, pd.DataFrame], pd.DataFrame],
@@ -21,6 +23,8 @@ def map_with_resource(df: DataFrame, open_resource: Callable[[], object],
     Arrow batch: fewer rows filter, more rows flat-map.
     """
 
+    ship_library(df.sparkSession)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         resource = open_resource()
         try:
@@ -70,6 +74,7 @@ def process_records(df: DataFrame, keys: list[str], order: list[str], time_col:
     Outputs are ``(tag, *row)`` tuples matching ``schema``.
     """
     keys = list(keys)
+    ship_library(df.sparkSession)
     arranged = df.repartition(*keys).sortWithinPartitions(*keys, *order)
     names = schema.names if isinstance(schema, T.StructType) else None
 

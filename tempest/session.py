@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -70,3 +71,35 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of a job."""
     return os.path.join(checkpoint_root(spark), "tempest", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make ``tempest`` importable in Python workers (once per application).
+
+    Jobs with pandas functions are pickled by reference to this package, so
+    the workers must import it. The package is zipped on the driver and added
+    with ``SparkContext.addPyFile``, which Spark distributes to executors.
+    """
+    try:
+        sc = spark.sparkContext
+        app = sc.applicationId
+    except Exception:
+        return
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    # The archive is code for addPyFile to distribute from the driver, like a
+    # --py-files argument; no data is kept in it.
+    target = os.path.join(tempfile.mkdtemp(prefix="tempest-code-"), "tempest.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
+        for root, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(root, name)
+                    archive.write(path, os.path.relpath(path, parent))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)

@@ -27,6 +27,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tempest.operators.ingest import parse_feed
 from tempest.sinks.payloads import merge_by_key
 from tempest.sources.feeds import stream_table
+from tempest.session import ship_library
 from tempest.streaming.ingest import DEDUPE_HORIZON
 
 INTERVAL_US = 10_000_000
@@ -87,6 +88,7 @@ def start_monitor(spark: SparkSession, source: str, out_dir: str, checkpoint: st
                   watermark_delay: str = DEDUPE_HORIZON, max_files_per_trigger: int | None = 1,
                   available_now: bool = True) -> StreamingQuery:
     """Run the monitor over feed files arriving in ``source``."""
+    ship_library(spark)
     feed = stream_table(spark, source, "sensor_feed", max_files_per_trigger)
     deduped = feed.withWatermark("received_at", watermark_delay).dropDuplicatesWithinWatermark(["msg_id"])
     readings = parse_feed(deduped).filter(F.col("reason").isNull()).select(
