@@ -44,7 +44,7 @@ def format_temp(temp: Column) -> Column:
 
 
 def python_split(line: str | None, sep: str) -> list[str] | None:
-    """Plain-Python reference of ``java_split`` for tests and small helpers."""
+    """Plain-Python version of ``java_split`` for tests and small helpers."""
     if line is None:
         return None
     if line == "":

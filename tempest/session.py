@@ -79,7 +79,7 @@ _SHIPPED: set[str] = set()
 def ship_library(spark: SparkSession) -> None:
     """Make ``tempest`` importable in Python workers (once per application).
 
-    Jobs with pandas functions are pickled by reference to this package, so
+    Jobs with pandas functions refer to functions of this package by name, so
     the workers must import it. The package is zipped on the driver and added
     with ``SparkContext.addPyFile``, which Spark distributes to executors.
     """
