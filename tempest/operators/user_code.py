@@ -76,7 +76,7 @@ def process_records(df: DataFrame, keys: list[str], order: list[str], time_col:
     keys = list(keys)
     ship_library(df.sparkSession)
     arranged = df.repartition(*keys).sortWithinPartitions(*keys, *order)
-    names = schema.names if isinstance(schema, T.StructType) else None
+    names = schema.names if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema).names
 
     def fire_until(ctx: Context, limit) -> None:
         while ctx.timers:
