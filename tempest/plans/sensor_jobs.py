@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from tempest.operators import aggregates, alerts, changelog, ingest, lateness, rolling, routing, windows
 from tempest.operators.scan import DEFAULT_CHUNK_SECONDS
 from tempest.session import checkpoint_root
+from tempest.sinks.tables import read_back, write_tables
 from tempest.sources.feeds import read_sensor_feed
 
 
@@ -49,8 +50,13 @@ def sensor_ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invalid messages once each, with the first failing check."""
-    return ingest.quarantine(read_sensor_feed(spark, data_dir))
+    """Invalid messages once each, with the first failing check, kept as their own table.
+
+    The payload is stored exactly as received.
+    """
+    bad = ingest.quarantine(read_sensor_feed(spark, data_dir))
+    paths = write_tables(spark, "quarantine", {"quarantine": bad})
+    return read_back(spark, paths["quarantine"], bad)
 
 
 def json_topic_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,8 +115,14 @@ def route_split(spark: SparkSession, data_dir: str, keep=("high", "low")) -> Dat
 
 
 def route_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High readings to a main table, the rest as (id, temp) to a side table.
+
+    Returns both tables as one result tagged with ``output``.
+    """
     main, side = routing.route_side_output(load_readings(spark, data_dir, materialize=True))
-    merged = routing.tag_outputs({"main": main, "side": side}, "output")
+    paths = write_tables(spark, "route_side_output", {"main": main, "side": side})
+    merged = routing.tag_outputs({"main": read_back(spark, paths["main"], main),
+                                  "side": read_back(spark, paths["side"], side)}, "output")
     return merged.select("msg_id", "output", "id", "ts", "temp")
 
 
@@ -228,7 +240,12 @@ def jump_alert(spark: SparkSession, data_dir: str, limit: float = 10.0) -> DataF
 
 
 def trend_route(spark: SparkSession, data_dir: str) -> DataFrame:
-    return alerts.trend_route(load_readings(spark, data_dir, materialize=True))
+    """Rising readings to a main table, equal or falling ones with the drop to a side table."""
+    routed = alerts.trend_route(load_readings(spark, data_dir, materialize=True))
+    main = routed.filter(F.col("route") == F.lit("main"))
+    side = routed.filter(F.col("route") == F.lit("side"))
+    paths = write_tables(spark, "trend_route", {"main": main, "side": side})
+    return read_back(spark, paths["main"], routed).unionByName(read_back(spark, paths["side"], routed))
 
 
 def no_drop_alert(spark: SparkSession, data_dir: str, interval_s: int = 10) -> DataFrame:
@@ -329,23 +346,53 @@ def ascending_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tumble_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """5 s event-time counts with 2 s delay and 2 s lateness.
+
+    Writes three tables: the final counts per window, one corrected count per
+    accepted late reading, and the rejected readings (the late output).
+    Returns the final counts.
+    """
+    return _late_job(spark, data_dir, "tumble_late", 5, 5, 2)
+
+
+def _late_job(spark: SparkSession, data_dir: str, job: str, size_s: int, slide_s: int,
+              lateness_s: int) -> DataFrame:
+    # The watermark scan feeds three outputs: hold its result in executor
+    # storage while they are written, then release it.
     traced = lateness.with_watermark(load_readings(spark, data_dir, materialize=True), 2)
-    return lateness.late_corrected_counts(traced, 5, 5, 2)
+    traced = traced.persist(StorageLevel.MEMORY_AND_DISK)
+    counts = lateness.late_corrected_counts(traced, size_s, slide_s, lateness_s)
+    corrections = lateness.late_corrections(traced, size_s, slide_s, lateness_s)
+    late = lateness.rejected_everywhere(traced, size_s, slide_s, lateness_s)
+    paths = write_tables(spark, job, {"counts": counts, "corrections": corrections, "late": late})
+    traced.unpersist()
+    return read_back(spark, paths["counts"], counts)
 
 
 def late_rows_side(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings rejected by their 5 s window, written to their own table."""
     traced = lateness.with_watermark(load_readings(spark, data_dir, materialize=True), 2)
-    return lateness.rejected_everywhere(traced, 5, 5, 2)
+    late = lateness.rejected_everywhere(traced, 5, 5, 2)
+    paths = write_tables(spark, "late_rows", {"late": late})
+    return read_back(spark, paths["late"], late)
 
 
 def sliding_max_temp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest temperature per sensor over 30 s event-time windows every 5 s.
+
+    Readings behind the 2 s watermark are dropped for a window once it has
+    closed. The window results are written append-only and returned from
+    that output.
+    """
     traced = lateness.with_watermark(load_readings(spark, data_dir, materialize=True), 2)
-    return lateness.sliding_max_on_time(traced, 30, 5)
+    result = lateness.sliding_max_on_time(traced, 30, 5)
+    paths = write_tables(spark, "sliding_max_temp", {"windows": result})
+    return read_back(spark, paths["windows"], result)
 
 
 def sliding_count_late(spark: SparkSession, data_dir: str) -> DataFrame:
-    traced = lateness.with_watermark(load_readings(spark, data_dir, materialize=True), 2)
-    return lateness.late_corrected_counts(traced, 30, 5, 2)
+    """30 s windows every 5 s with 2 s delay and 2 s lateness; tables as for the tumbling job."""
+    return _late_job(spark, data_dir, "sliding_late", 30, 5, 2)
 
 
 def sliding_count_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -186,3 +186,13 @@ def test_no_drop_alert_across_small_batches(spark):
         test_no_drop_alert_example(spark)
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_late_corrections_worked_case(spark):
+    arrivals = [101, 104, 107, 103, 109, 102, 120, 121, 100, 130]
+    r = readings(spark, [(i, i, "s", ts, 1.0) for i, ts in enumerate(arrivals)])
+    traced = lateness.with_watermark(r, 2)
+    got = [(row.msg_id, row.window_start.timestamp(), row.cnt)
+           for row in lateness.late_corrections(traced, 5, 5, 2).collect()]
+    # Only 103 arrives late but within lateness: [100, 105) is corrected to 3.
+    assert got == [(3, 100.0, 3)]
