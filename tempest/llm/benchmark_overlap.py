@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from tempest.session import ship_library
 
-Q = 12
+Q = 8
 #: Edits allowed for each character of an item.
-EDIT_RATE = 0.07
+EDIT_RATE = 0.1
 #: Characters of benchmark text that are searched for at once; a larger benchmark takes several passes.
 BLOCK_CHARS = 8_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -155,7 +155,7 @@ def find_benchmark_overlaps(spark: SparkSession, docs: DataFrame, benchmark: Dat
 
     ``start`` and ``end`` bound the place in the document's characters. Case
     and the kind of white space don't count. Documents without an item give no
-    row. Null or empty texts, and items of fewer than twelve characters, match
+    row. Null or empty texts, and items of fewer than eight characters, match
     nothing; a repeated document or item is found each time. The benchmark is
     sent to the executors in blocks of bounded size.
     """
