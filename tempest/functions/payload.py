@@ -17,10 +17,13 @@ WHITESPACE = " \t\r\n"
 # Reject reasons, in the order the checks are applied.
 REJECT_REASONS = ("empty", "bad_json", "too_few_fields", "bad_id", "bad_ts", "bad_temp")
 
-# An optionally signed base-10 integer.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-# A finite decimal number: digits with an optional fraction, no exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+# An optionally signed base-10 integer. Unquoted JSON numbers lose an empty
+# fraction when they are read, so quoted and plain ones may have it too.
+INTEGER_PATTERN = r"^[+-]?[0-9]+([.]0*)?$"
+# A decimal number; the exponent is allowed for the same reason.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# The largest epoch second that a timestamp holds, in either direction.
+MAX_EPOCH_SECOND = 2**63 // 1_000_000 - 1
 # JSON scalar kinds accepted for id, ts and temp: strings and numbers.
 JSON_SCALAR_PATTERN = r"^(STRING|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
@@ -39,7 +42,8 @@ def parse_payload_columns(df: DataFrame, payload: str = "payload") -> DataFrame:
     The parse is staged as successive projections so that the JSON document,
     the split fields and the raw texts are each computed once per row (one
     nested expression would repeat them inside every branch that uses them).
-    Works on batch and streaming DataFrames.
+    Works on batch and streaming DataFrames. A JSON text with a repeated
+    member is ``bad_json``; a ``ts`` that no timestamp can hold is ``bad_ts``.
     """
     keep = df.columns
     text = _trim(F.col(payload))
@@ -47,11 +51,12 @@ def parse_payload_columns(df: DataFrame, payload: str = "payload") -> DataFrame:
     is_json = F.col("__text").startswith("{")
     staged = staged.select(
         *keep, "__text", is_json.alias("__is_json"),
-        F.when(is_json, F.try_parse_json("__text")).alias("__doc"),
+        # Inside an array with an end mark, text after the object shows up as a further element.
+        F.when(is_json, F.try_parse_json(F.concat(F.lit("["), "__text", F.lit(',"end"]')))).alias("__doc"),
         F.when(~is_json, F.split("__text", ",", -1)).alias("__fields"))
 
     def json_text(name: str) -> Column:
-        path = f"$.{name}"
+        path = f"$[0].{name}"
         member = F.try_variant_get("__doc", path, "variant")
         kind = F.schema_of_variant(member)
         return F.when(kind.rlike(JSON_SCALAR_PATTERN), _trim(F.try_variant_get("__doc", path, "string")))
@@ -62,16 +67,20 @@ def parse_payload_columns(df: DataFrame, payload: str = "payload") -> DataFrame:
         return F.when(n_fields >= 3, _trim(F.get("__fields", i)))
 
     staged = staged.select(
-        *keep, "__text", "__is_json", F.col("__doc").isNull().alias("__doc_null"),
+        *keep, "__text", "__is_json",
+        (~F.coalesce((F.try_variant_get("__doc", "$[1]", "string") == "end")
+                     & F.try_variant_get("__doc", "$[2]", "variant").isNull(), F.lit(False))).alias("__doc_null"),
         n_fields.alias("__n_fields"),
         F.when(F.col("__is_json"), json_text("id")).otherwise(csv_text(0)).alias("__id"),
         F.when(F.col("__is_json"), json_text("ts")).otherwise(csv_text(1)).alias("__ts"),
         F.when(F.col("__is_json"), json_text("temp")).otherwise(csv_text(2)).alias("__temp"))
 
     raw_id, raw_ts, raw_temp = F.col("__id"), F.col("__ts"), F.col("__temp")
-    ts_value = raw_ts.try_cast("bigint")
+    ts_number = F.regexp_replace(raw_ts, r"[.]0*$", "").try_cast("bigint")
+    ts_value = F.when(ts_number.between(-MAX_EPOCH_SECOND, MAX_EPOCH_SECOND), ts_number)
     ts_ok = raw_ts.rlike(INTEGER_PATTERN) & ts_value.isNotNull()
-    temp_ok = raw_temp.rlike(DECIMAL_PATTERN)
+    temp_value = raw_temp.try_cast("double")
+    temp_ok = raw_temp.rlike(DECIMAL_PATTERN) & (F.abs(temp_value) < float("inf"))
     is_empty = F.col(payload).isNull() | (F.col("__text") == F.lit(""))
     reason = (
         F.when(is_empty, F.lit("empty"))
@@ -82,7 +91,7 @@ def parse_payload_columns(df: DataFrame, payload: str = "payload") -> DataFrame:
         .when(raw_temp.isNull() | ~temp_ok, F.lit("bad_temp"))
     )
     parsed = F.struct(reason.alias("reason"), raw_id.alias("id"), ts_value.alias("ts"),
-                      raw_temp.try_cast("double").alias("temp"))
+                      temp_value.alias("temp"))
     # The fields come out of a one-element generator: a later filter on
     # ``reason`` cannot be pushed below it, so it does not re-inline (and
     # re-evaluate) the whole parse inside the filter condition.

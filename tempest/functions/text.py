@@ -20,7 +20,7 @@ def java_split(text: Column, sep: str) -> Column:
 def split_tokens(text: Column, sep: Column) -> Column:
     """``java_split`` with a separator chosen per row (a one-character column)."""
     escaped = F.concat(F.lit("\\Q"), sep, F.lit("\\E"))
-    trailing = F.concat(F.lit("(?:"), escaped, F.lit(")+$"))
+    trailing = F.concat(F.lit("(?:"), escaped, F.lit(")++\\z"))
     stripped = F.regexp_replace(text, trailing, F.lit(""))
     return (
         F.when(text.isNull(), F.lit(None))
@@ -34,13 +34,17 @@ def format_temp(temp: Column) -> Column:
     """Shortest decimal text of a double with at least one fractional digit.
 
     30.0 -> '30.0', -2.5 -> '-2.5', 40.4 -> '40.4'. Values that Spark would
-    print in scientific notation are rewritten in plain notation.
+    print in scientific notation are written out: 1.5E-4 -> '0.00015'.
     """
     plain = temp.cast("string")
-    as_decimal = plain.try_cast("decimal(38,18)").cast("string")
-    trimmed = F.regexp_replace(as_decimal, r"0+$", "")
-    expanded = F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
-    return F.when(plain.contains("E") & as_decimal.isNotNull(), expanded).otherwise(plain)
+    part = lambda i: F.regexp_extract(plain, r"^(-?)([0-9])[.]([0-9]+)E(-?[0-9]+)$", i)
+    exponent = part(4).try_cast("int")
+    digits = F.concat(part(2), F.regexp_replace(part(3), "^0$", ""))
+    whole = F.rpad(digits, F.greatest(F.length(digits), exponent + 1), F.lit("0"))
+    fraction = F.substring(whole, exponent + 2, F.length(whole))
+    large = F.concat(F.substring(whole, F.lit(1), exponent + 1), F.lit("."), F.when(fraction == "", "0").otherwise(fraction))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    return F.when(exponent.isNull(), plain).otherwise(F.concat(part(1), F.when(exponent >= 0, large).otherwise(small)))
 
 
 def python_split(line: str | None, sep: str) -> list[str] | None:

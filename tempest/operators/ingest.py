@@ -62,3 +62,29 @@ def outcomes(feed: DataFrame) -> DataFrame:
     """Per feed row: msg_id, channel and outcome ('valid' or the reason)."""
     parsed = parse_feed(feed)
     return parsed.select("msg_id", "channel", F.coalesce("reason", F.lit("valid")).alias("outcome"))
+
+
+# A time written as a date string, as the second field of a line or the ts member of a JSON object.
+DATE_TIME = r"([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})"
+LINE_TIME = r"^([^,]*,[ \t\r\n]*)" + DATE_TIME + r"(?=[ \t\r\n]*(?:,|\z))"
+JSON_TIME = r'("ts"[ \t\r\n]*:[ \t\r\n]*"[ \t\r\n]*)' + DATE_TIME + r'(?=[ \t\r\n]*")'
+
+
+def recover(quarantined: DataFrame) -> DataFrame:
+    """Repair quarantined messages and judge them again.
+
+    Keeps all columns, and adds the parsed fields and ``now``, the reason for
+    which a message is still invalid, null if it has become valid.
+    """
+    text = F.btrim(F.col("payload"), F.lit(" \t\r\n"))
+    is_json = text.startswith("{")
+    repaired = F.when(is_json | text.contains(","), text).otherwise(F.translate(text, ";", ","))
+    staged = quarantined.withColumn("repaired", repaired)
+    by_kind = lambda use: F.when(is_json, use(JSON_TIME)).otherwise(use(LINE_TIME))
+    written = by_kind(lambda pattern: F.regexp_extract("repaired", pattern, 2))
+    seconds = F.unix_seconds(F.try_to_timestamp(written, F.lit("yyyy-MM-dd HH:mm:ss"))).cast("string")
+    staged = staged.withColumn("repaired", F.when(seconds.isNull(), F.col("repaired")).otherwise(
+        by_kind(lambda pattern: F.regexp_replace(F.col("repaired"), F.lit(pattern), F.concat(F.lit("$1"), seconds)))))
+    parsed = parse_payload_columns(staged.withColumnRenamed("reason", "before"), "repaired")
+    return (parsed.withColumnRenamed("reason", "now").withColumnRenamed("before", "reason")
+            .withColumn("rt", F.timestamp_seconds("ts")).drop("repaired"))

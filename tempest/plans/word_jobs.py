@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tempest.operators import windows, words
@@ -89,3 +89,14 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("tokens"), F.approx_count_distinct("word", 0.02).alias("approx_words"))
     return out.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "tokens", "approx_words")
+
+
+def top_words_by_window(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent words of each 10-minute arrival window, each with its count in the window before."""
+    start = F.window("received_at", "10 minutes")["start"]
+    counts = load_tokens(spark, data_dir).groupBy(start.alias("window_start"), "word").agg(F.count("*").alias("cnt"))
+    ranked = counts.withColumn("rank", F.row_number().over(Window.partitionBy("window_start").orderBy(F.desc("cnt"), "word")))
+    before = counts.select((F.col("window_start") + F.expr("INTERVAL 10 MINUTES")).alias("window_start"), "word",
+                           F.col("cnt").alias("prev_cnt"))
+    return (ranked.where(F.col("rank") <= k).join(before, ["window_start", "word"], "left")
+            .select("window_start", "rank", "word", "cnt", F.coalesce("prev_cnt", F.lit(0)).alias("prev_cnt")))

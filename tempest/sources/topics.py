@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 
 def read_topic_lines(spark: SparkSession, bootstrap_servers: str, topic: str,
                      starting_offsets: str = "latest", group_id: str | None = None) -> DataFrame:
-    """A topic's values as a stream of strings: value, received_at, offset as msg_id."""
+    """A topic's values as a stream of messages.
+
+    Offsets repeat across a topic's partitions, so ``msg_id`` holds both: the
+    partition above bit 48, the offset below it.
+    """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", topic)
@@ -20,7 +24,7 @@ def read_topic_lines(spark: SparkSession, bootstrap_servers: str, topic: str,
     if group_id:
         reader = reader.option("kafka.group.id", group_id)
     raw = reader.load()
-    return raw.select(F.col("offset").alias("msg_id"), F.col("timestamp").alias("received_at"),
+    return raw.select((F.shiftleft(F.col("partition").cast("long"), 48) + F.col("offset")).alias("msg_id"), F.col("timestamp").alias("received_at"),
                       F.lit("topic").alias("channel"), F.col("value").cast("string").alias("payload"))
 
 

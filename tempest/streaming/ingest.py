@@ -12,64 +12,82 @@ from tempest.operators.ingest import QUARANTINE_COLUMNS, READING_COLUMNS, parse_
 from tempest.operators.routing import HIGH_THRESHOLD
 from tempest.sources.feeds import stream_table
 
-# Copies of a message share their arrival time, so a short horizon is enough
-# to catch every redelivery while keeping deduplication state small.
+# Longest wait for redeliveries in jobs that keep messages in stream state.
 DEDUPE_HORIZON = "10 minutes"
 
+COLUMN_TYPES = {"msg_id": "bigint", "received_at": "timestamp", "channel": "string", "payload": "string", "reason": "string",
+                "id": "string", "ts": "bigint", "temp": "double", "rt": "timestamp"}
+HIGH_LOW_COLUMNS = ["msg_id", "received_at", "id", "ts", "temp"]
+
 
 def dedupe_stream(feed: DataFrame, horizon: str = DEDUPE_HORIZON) -> DataFrame:
-    """Drop redelivered messages by msg_id, with state bounded by a watermark."""
+    """Drop redelivered messages by msg_id, with state bounded by a watermark.
+
+    Messages further behind than ``horizon`` are lost; ``append_new`` keeps them.
+    """
     return feed.withWatermark("received_at", horizon).dropDuplicatesWithinWatermark(["msg_id"])
 
 
+def _written(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    schema = ", ".join(f"{c} {COLUMN_TYPES[c]}" for c in columns)
+    return spark.read.schema(f"{schema}, hour string, batch bigint").parquet(path)
+
+
+def append_new(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Append a micro-batch to the table at ``path``, each message once however late it is read.
+
+    Copies of a message share their arrival time, so only the arrival hours
+    that the batch touches are searched for messages written before. A
+    replayed batch replaces its own files and doesn't count as written before.
+    """
+    fresh = rows.distinct().withColumn("hour", F.date_format("received_at", "yyyyMMddHH"))
+    if batch_id:
+        hours = [r["hour"] for r in fresh.select("hour").distinct().collect()]
+        before = (_written(rows.sparkSession, path, rows.columns)
+                  .where(F.col("hour").isin(hours) & (F.col("batch") != batch_id)).select("msg_id"))
+        fresh = fresh.join(before, "msg_id", "left_anti")
+    fresh.write.mode("overwrite").partitionBy("hour").parquet(os.path.join(path, f"batch={batch_id}"))
+
+
+def _start(parsed: DataFrame, write, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = parsed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
 def start_ingest(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                  max_files_per_trigger: int | None = 1, available_now: bool = True) -> StreamingQuery:
     """Run ingest over feed files in ``source``; write ``out_dir``/readings and /quarantine.
 
-    Each micro-batch is parsed once and split into the two tables, each
-    written under ``batch=<id>`` with overwrite (idempotent on replay).
+    Files may come in any order, and a message may arrive again after a stop:
+    both tables hold every message once.
     """
-    feed = stream_table(spark, source, "sensor_feed", max_files_per_trigger)
-    parsed = parse_feed(dedupe_stream(feed))
-
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        good = batch.filter(F.col("reason").isNull()).select(*READING_COLUMNS)
-        bad = batch.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-        good.write.mode("overwrite").parquet(os.path.join(out_dir, "readings", f"batch={batch_id}"))
-        bad.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine", f"batch={batch_id}"))
+        append_new(batch.filter(F.col("reason").isNull()).select(*READING_COLUMNS), os.path.join(out_dir, "readings"), batch_id)
+        append_new(batch.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS), os.path.join(out_dir, "quarantine"), batch_id)
         batch.unpersist()
 
-    writer = parsed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _start(parse_feed(stream_table(spark, source, "sensor_feed", max_files_per_trigger)), write, checkpoint, available_now)
 
 
 def start_high_low(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                    max_files_per_trigger: int | None = 1, available_now: bool = True,
                    threshold: float = HIGH_THRESHOLD) -> StreamingQuery:
     """Split parsed readings into 'high' and 'low' tables, progress saved per trigger."""
-    feed = stream_table(spark, source, "sensor_feed", max_files_per_trigger)
-    parsed = parse_feed(dedupe_stream(feed)).filter(F.col("reason").isNull())
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = batch.filter(F.col("reason").isNull()).select(*HIGH_LOW_COLUMNS).persist()
         hot = F.col("temp") > F.lit(threshold)
-        cols = ["msg_id", "id", "ts", "temp"]
-        batch.filter(hot).select(*cols).write.mode("overwrite").parquet(
-            os.path.join(out_dir, "high", f"batch={batch_id}"))
-        batch.filter(~hot).select(*cols).write.mode("overwrite").parquet(
-            os.path.join(out_dir, "low", f"batch={batch_id}"))
+        append_new(batch.filter(hot), os.path.join(out_dir, "high"), batch_id)
+        append_new(batch.filter(~hot), os.path.join(out_dir, "low"), batch_id)
         batch.unpersist()
 
-    writer = parsed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _start(parse_feed(stream_table(spark, source, "sensor_feed", max_files_per_trigger)), write, checkpoint, available_now)
 
 
 def read_output(spark: SparkSession, out_dir: str, name: str, columns: list[str]) -> DataFrame:
     """Read one output table written by a streaming job."""
-    return spark.read.parquet(os.path.join(out_dir, name)).select(*columns)
+    return _written(spark, os.path.join(out_dir, name), columns).select(*columns)
 
 
 def read_readings(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tempest.functions.text import format_temp, java_split, python_split
+from tempest.functions.text import format_temp, java_split, python_split, split_tokens
 from tempest.operators import aggregates, alerts, ingest, lateness, rolling, windows
 from tempest.operators.scan import Running, keyed_scan, time_chunk
 
@@ -28,6 +28,28 @@ def test_java_split_rules(spark):
     assert [python_split(c, ",") for c in cases] == got
 
 
+def test_only_the_separator_at_the_end_is_dropped(spark):
+    df = spark.createDataFrame([("hello world \r", " "), ("a,b,\r", ","), ("a,\n", ",")], "s string, sep string")
+    got = [r[0] for r in df.select(split_tokens(F.col("s"), F.col("sep"))).collect()]
+    assert got == [["hello", "world", "\r"], ["a", "b", "\r"], ["a", "\n"]]
+
+
+def test_format_temp_writes_any_size_out(spark):
+    cases = {1.5e-19: "0.00000000000000000015", 1e21: "1000000000000000000000.0", -1.25e7: "-12500000.0", 1.2345678901e7: "12345678.901"}
+    df = spark.createDataFrame([(t,) for t in cases], "t double")
+    assert [r[0] for r in df.select(format_temp(F.col("t"))).collect()] == list(cases.values())
+
+
+def test_quarantined_messages_are_repaired(spark):
+    # Made-up damaged messages: each with the values it should give, or the reason it stays out.
+    cases = [("a;2024-05-06 06:00:00;20.5", ("a", 1714975200, 20.5)), ('{"id":"b","ts":"2024-05-06 06:00:01","temp":1}', ("b", 1714975201, 1.0)),
+             ("a,2024-05-06 06:00:00,3", ("a", 1714975200, 3.0)), ("a;1", "too_few_fields"), ("a,2024-13-06 06:00:00,3", "bad_ts"), (None, "empty")]
+    feed = spark.createDataFrame([(i, BASE, "topic", p) for i, (p, _) in enumerate(cases)],
+                                 "msg_id bigint, received_at timestamp, channel string, payload string")
+    got = {r.msg_id: r for r in ingest.recover(ingest.quarantine(feed)).collect()}
+    assert [got[i].now or (got[i].id, got[i].ts, got[i].temp) for i in range(len(cases))] == [want for _, want in cases]
+
+
 def test_format_temp(spark):
     df = spark.createDataFrame([(30.0,), (-2.5,), (40.4,), (0.0001,), (1e10,)], "t double")
     assert [r[0] for r in df.select(format_temp(F.col("t"))).collect()] == \
@@ -43,6 +65,9 @@ def test_parse_reasons(spark):
         ('{"id":" ","ts":1,"temp":2}', "bad_id"), ('{"id":"a","ts":"2024-05-06 06:00:00","temp":1}', "bad_ts"),
         ('{"id":"a","ts":1,"temp":null}', "bad_temp"), ("a,1,--", "bad_temp"), ("a,1,Infinity", "bad_temp"),
         ('{"id":true,"ts":1,"temp":2}', "bad_id"), ("SENSOR_1 , +12 , -3.5 ", None), (",1,2", "bad_id"),
+        ("a,1714975200000000000,20.0", "bad_ts"), ("a,1," + "9" * 400, "bad_temp"), ('{"id":"a","ts":1,"temp":2} junk', "bad_json"),
+        ('{"id":"a","ts":1,"temp":2},"end"', "bad_json"), ('{"id":"a","ts":1,"temp":1.5e1}', None), ('{"id":"a","ts":1,"temp":"1.5e1"}', None),
+        ('{"id":"a","ts":1.0,"temp":2}', None), ('{"id":"a","ts":"1.0","temp":2}', None),
     ]
     feed = spark.createDataFrame(
         [(i, BASE, "topic", p) for i, (p, _) in enumerate(payloads)],
