@@ -58,7 +58,7 @@ def fingerprint(text: str, words: WordHashes) -> Fingerprint:
     digests = b"".join(hashlib.blake2b(p).digest() for p in raw.split(b"\n"))
     exact = np.frombuffer(digests, np.uint64).reshape(-1, EXACT_LANES).sum(axis=0, dtype=np.uint64)
     tokens = (b"\n " + raw.replace(b"\n", b" \n ")).split(b" ")
-    h = np.fromiter(map(words.__getitem__, tokens), np.uint64, len(tokens))
+    h = words.of(tokens)
     pairs = (h[:-1] * _STEP + h[1:])[h[1:] != np.uint64(words[b"\n"])]
     pairs = (pairs ^ (pairs >> np.uint64(32))) * _STEP
     lane = (pairs >> np.uint64(56)).astype(np.int64)  # seven bits of lane, one of sign
@@ -89,7 +89,6 @@ def _compare(batches):
                 rows.append((last_doc, len(last_text), hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest(),
                              str(last), str(after), last.likeness(after), last.likeness(own)))
             before = None if ahead else (doc, text, own)
-        words.trim()
         kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
         columns = list(zip(*rows)) if rows else [[]] * len(kinds)
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], NAMES)

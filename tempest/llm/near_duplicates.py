@@ -52,7 +52,7 @@ def shingle_set(text: bytes | None, words: WordHashes, size: int = SHINGLE_WORDS
     tokens = text.lower().split() if text else []
     if not tokens:
         return np.empty(0, np.uint64)
-    h = np.fromiter(map(words.__getitem__, tokens), np.uint64, len(tokens))
+    h = words.of(tokens)
     width = min(size, len(h))
     run = np.full(len(h) - width + 1, width, np.uint64)
     for k in range(width):
@@ -109,7 +109,6 @@ def _sketch(batches):
             else:
                 rows["signature"].append(None)
                 rows["bands"].append(None)
-        words.trim()
         yield pa.RecordBatch.from_arrays([
             batch.column(0), pa.array(rows["n_shingles"], pa.int64()), pa.array(rows["set_a"], pa.int64()),
             pa.array(rows["set_b"], pa.int64()), pa.array(rows["signature"], pa.binary()),
@@ -121,7 +120,6 @@ def _shingles(batches):
     words = WordHashes()
     for batch in batches:
         sets = [shingle_set(t.as_py(), words).tobytes() for t in batch.column(1).cast(pa.binary())]
-        words.trim()
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["id", "shingles"])
 
 

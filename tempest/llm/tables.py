@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,11 +32,11 @@ def few(ids: DataFrame) -> DataFrame:
 class WordHashes(dict):
     """64-bit hashes of byte strings, equal in every process, computed once per word.
 
-    Call ``trim`` between batches: it empties the table when it has outgrown
-    ``limit`` entries, so memory stays bounded whatever the vocabulary.
+    The table is emptied when it outgrows ``limit`` words, so memory stays
+    bounded whatever the vocabulary.
     """
 
-    def __init__(self, limit: int = 400_000):
+    def __init__(self, limit: int = 150_000):
         super().__init__()
         self.limit = limit
 
@@ -43,6 +44,7 @@ class WordHashes(dict):
         value = self[word] = xxhash.xxh64_intdigest(word)
         return value
 
-    def trim(self) -> None:
+    def of(self, words: list[bytes]) -> np.ndarray:
         if len(self) > self.limit:
             self.clear()
+        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
