@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempest.session import ship_library
+from tempest.llm.tables import prepare_workers
+
 
 Q = 8
 #: Edits allowed for each character of an item.
@@ -159,7 +160,7 @@ def find_benchmark_overlaps(spark: SparkSession, docs: DataFrame, benchmark: Dat
     nothing; a repeated document or item is found each time. The benchmark is
     sent to the executors in blocks of bounded size.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("text")).where(F.length("text") >= Q)
     blocks = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))

@@ -18,8 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tempest.llm.ranges import in_key_order
-from tempest.llm.tables import WordHashes
-from tempest.session import ship_library
+from tempest.llm.tables import WordHashes, prepare_workers
 
 EXACT_LANES = 8
 SKETCH_LANES = 128
@@ -106,7 +105,7 @@ def compare_with_edits(spark: SparkSession, docs: DataFrame, id_col: str = "doc_
     text counts as empty; a null id sorts first; equal ids go by text; an empty
     table gives an empty result.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     return in_key_order(spark, docs, id_col, text_col, next_first=True).mapInArrow(
         _compare, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
         "edited_fingerprint string, near_edited double, near_next double")

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempest.session import ship_library
+from tempest.llm.tables import prepare_workers
+
 
 #: Elements that never hold a page's own text.
 DROPPED = frozenset("script style noscript template svg math nav header footer aside form button select textarea "
@@ -200,7 +201,7 @@ def extract_main_text(spark: SparkSession, pages: DataFrame, id_col: str = "page
     A null or empty page, or one without main text, gives an empty text.
     Pages are independent, so nulls and repeats in other columns pass through.
     """
-    ship_library(spark)
+    prepare_workers(spark)
 
     def extract(batches):
         for batch in batches:

@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempest.llm.components import connected_components
-from tempest.llm.tables import WordHashes, few, save_table
-from tempest.session import ship_library
+from tempest.llm.tables import WordHashes, few, prepare_workers, save_table
 
 SHINGLE_WORDS = 5
 BANDS = 25
@@ -189,7 +188,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
     Rows with a null id come back with a null component. An empty table gives
     an empty result.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketches = save_table(spark, texts.mapInArrow(
         _sketch, "id long, n_shingles long, set_a long, set_b long, signature binary, bands array<long>"), "sketches")

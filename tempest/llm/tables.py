@@ -7,10 +7,23 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempest.session import new_work_dir
+from tempest.session import new_work_dir, ship_library
 
 #: Rows of a few numbers each that may be sent to every executor.
 BROADCAST_IDS = 2_000_000
+#: Bytes of documents that a Python worker gets at once, unless one document is longer.
+BATCH_BYTES = 4 * 2**20
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import the library, and hand them documents in small batches.
+
+    A batch is held several times over, by the executor and its worker. At
+    Spark's default of 64 MB a task's whole input can be one batch. The setting
+    stays with the session, as Spark reads it when a result is computed.
+    """
+    ship_library(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 def save_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tempest.llm.tables import prepare_workers
 from tempest.llm.text_parts import TextParts
-from tempest.session import ship_library
 
 
 class PieceCounter:
@@ -120,7 +120,7 @@ def count_pieces(spark: SparkSession, docs: DataFrame, tokenizer_path: str, id_c
     counts as one unknown piece. A null or empty text has 0 pieces; rows are
     independent, so nulls and repeats in ids pass through.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     with open(tokenizer_path, encoding="utf-8") as f:
         tokenizer_json = f.read()
 

@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tempest.llm.ranges import in_key_order
-from tempest.llm.tables import save_table
+from tempest.llm.tables import prepare_workers, save_table
 from tempest.llm.text_parts import TextParts
-from tempest.session import new_work_dir, ship_library
+from tempest.session import new_work_dir
 
 SEQUENCE = 2048
 SEQUENCES_PER_BATCH = 256
@@ -135,7 +135,7 @@ def write_token_files(spark: SparkSession, docs: DataFrame, folder: str, tokeniz
     id. A task that runs again writes a file of another name, and the list
     names the files of the attempts that counted.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     with open(tokenizer_path, encoding="utf-8") as f:
         tokenizer_json = f.read()
     kind = "<u2" if max(end_id, *Tokenizer.from_str(tokenizer_json).get_vocab().values()) < 2**16 else "<u4"

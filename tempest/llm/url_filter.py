@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempest.session import ship_library
+from tempest.llm.tables import prepare_workers
+
 
 #: Characters of context at most.
 ORDER = 5
@@ -116,7 +117,7 @@ def filter_urls(spark: SparkSession, pages: DataFrame, rules: list[Rule], id_col
     counts as empty, so no rule fits it and its score decides; with no URLs
     decided by rules all scores are 0 and mean ``allow``.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     host, path = url_parts(F.col(url_col))
     ranked = sorted(rules, key=lambda r: -len(r.host + r.path))
     longest = lambda give: F.coalesce(*[F.when(r.fits(F.col("host"), F.col("path")), F.lit(give(r))) for r in ranked], F.lit(None).cast("string"))
