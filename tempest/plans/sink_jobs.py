@@ -1,8 +1,10 @@
 """Jobs that feed external systems: files, topics, indexes, hashes, tables.
 
-Each job returns the payload (or the target's contents after the write) as a
-DataFrame. Jobs that write files put them under the session's checkpoint
-folder; transports that need a live service use ``tempest.sinks.writers``.
+Each job writes to its target and returns what it reads back from it. Indexes,
+hashes and database tables are keyed tables in the shared checkpoint folder;
+``tempest.sinks.writers`` sends the same rows to a live service. ``folder``
+names an existing target to write on to, each further input under its own
+``batch_id``; running a batch again changes nothing.
 """
 
 from __future__ import annotations
@@ -11,29 +13,40 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from tempest.functions.text import format_temp
 from tempest.operators import aggregates, alerts
 from tempest.plans.sensor_jobs import load_readings
-from tempest.plans.word_jobs import topic_word_counts
 from tempest.session import new_work_dir
 from tempest.sinks import payloads
-from tempest.sinks.writers import write_batch_files
+from tempest.sinks.tables import read_back, upsert_batch
+from tempest.sinks.writers import CSV_OPTIONS, write_batch_files
 from tempest.sources.feeds import read_count_store, read_latest_temp
+from tempest.streaming.monitor import alert_messages
 
-CSV_SINK_SCHEMA = T.StructType([T.StructField("id", T.StringType()), T.StructField("temp", T.DoubleType())])
+#: Batch of the rows that a target held before the first write.
+STORED = 0
 
 
-def readings_csv_sink(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def _stored(spark: SparkSession, job: str, rows: DataFrame, table: str = "") -> str:
+    """A new target, or one with a table of that name, that holds ``rows`` already."""
+    target = new_work_dir(spark, job)
+    folder = os.path.join(target, table)
+    write_batch_files(rows, folder, STORED, fmt="parquet")
+    return target
+
+
+def _upsert_counts(spark: SparkSession, data_dir: str, readings: DataFrame, folder: str | None, batch_id: int) -> DataFrame:
+    folder = folder or _stored(spark, "count_store", read_count_store(spark, data_dir).select("id", "ct"))
+    return upsert_batch(spark, aggregates.group_count(readings), folder, batch_id, "id")
+
+
+def readings_csv_sink(spark: SparkSession, data_dir: str, folder: str | None = None, batch_id: int = 1) -> DataFrame:
     """Append 'id,temp' lines to a CSV folder and read the folder back."""
-    folder = folder or os.path.join(new_work_dir(spark, "readings_csv"), "out")
-    lines = payloads.csv_lines(load_readings(spark, data_dir)).select("value")
-    write_batch_files(lines.select(F.col("value")), folder, 0, fmt="text")
-    back = spark.read.schema(T.StructType([T.StructField("value", T.StringType())])).text(folder)
-    # Split on the last comma: a JSON-sourced id may itself hold commas.
-    cut = "length(value) - locate(',', reverse(value)) + 1"
-    return back.select(F.expr(f"substring(value, 1, {cut} - 1)").alias("id"),
-                       F.expr(f"substring(value, {cut} + 1)").cast("double").alias("temp"))
+    folder = folder or new_work_dir(spark, "readings_csv")
+    write_batch_files(load_readings(spark, data_dir).select("id", format_temp(F.col("temp"))), folder, batch_id)
+    return (spark.read.options(**CSV_OPTIONS, multiLine="true").schema("id string, temp double, batch bigint")
+            .csv(folder).select("id", "temp"))
 
 
 def readings_topic_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,61 +54,57 @@ def readings_topic_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.csv_lines(load_readings(spark, data_dir))
 
 
-def latest_temp_hash(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hash after merging each sensor's last-arriving temperature."""
+def latest_temp_hash(spark: SparkSession, data_dir: str, folder: str | None = None, batch_id: int = 1) -> DataFrame:
+    """Set each sensor's last-arriving temperature in the hash; return the hash."""
     updates = payloads.latest_temp_rows(load_readings(spark, data_dir)).select(
         F.col("id").alias("field"), F.col("temp").alias("value"))
-    return payloads.merge_by_key(read_latest_temp(spark, data_dir), updates, "field", ["value"])
-
-
-def readings_index_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    return payloads.index_documents(load_readings(spark, data_dir))
-
-
-def readings_index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return payloads.latest_documents(load_readings(spark, data_dir))
-
-
-def id_ts_index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return payloads.id_ts_documents(aggregates.max_by_id_ts(load_readings(spark, data_dir)))
+    folder = folder or _stored(spark, "latest_temp", read_latest_temp(spark, data_dir).select("field", "value"))
+    return upsert_batch(spark, updates, folder, batch_id, "field")
 
 
-def readings_db_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    inserted, _refused = payloads.db_rows(load_readings(spark, data_dir))
-    return inserted
+def readings_index_append(spark: SparkSession, data_dir: str, folder: str | None = None, batch_id: int = 1) -> DataFrame:
+    """Write one document per reading to the index; a redelivered reading keeps its document."""
+    documents = payloads.index_documents(load_readings(spark, data_dir))
+    return upsert_batch(spark, documents, folder or new_work_dir(spark, "readings_index"), batch_id, "doc_id")
 
 
-def latest_temp_db_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return payloads.latest_temp_rows(load_readings(spark, data_dir))
+def readings_index_upsert(spark: SparkSession, data_dir: str, folder: str | None = None, batch_id: int = 1) -> DataFrame:
+    """Replace each sensor's document by its last-arriving reading; return the index."""
+    documents = payloads.latest_documents(load_readings(spark, data_dir))
+    return upsert_batch(spark, documents, folder or new_work_dir(spark, "sensor_index"), batch_id, "doc_id")
 
 
-def count_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The count table after upserting this input's per-sensor counts."""
-    counts = aggregates.group_count(load_readings(spark, data_dir))
-    store = read_count_store(spark, data_dir).select("id", "ct")
-    return payloads.merge_by_key(store, counts, "id", ["ct"])
+def id_ts_index_upsert(spark: SparkSession, data_dir: str, folder: str | None = None, batch_id: int = 1) -> DataFrame:
+    """Keep the highest temperature of each sensor and second in the index, over all batches."""
+    documents = payloads.id_ts_documents(aggregates.max_by_id_ts(load_readings(spark, data_dir)))
+    return upsert_batch(spark, documents, folder or new_work_dir(spark, "id_ts_index"), batch_id, "doc_id", newest="temp")
 
 
-def monitor(readings: DataFrame, count_store: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The monitoring job: (alerts with a message, count store after the upsert)."""
-    found = alerts.no_drop_alert(readings)
-    message = F.format_string("sensor %s: no temperature drop for 10 s, alert at %s",
-                              F.col("id"), F.date_format("alert_at", "yyyy-MM-dd HH:mm:ss.SSSSSS"))
-    alert_rows = found.select("id", "alert_at", "rise_msg_id", message.alias("message"))
-    store = payloads.merge_by_key(count_store.select("id", "ct"), aggregates.group_count(readings), "id", ["ct"])
-    return alert_rows, store
+def readings_db_append(spark: SparkSession, data_dir: str, folder: str | None = None, batch_id: int = 1) -> DataFrame:
+    """Insert readings into a table; those its constraints refuse go to the table ``refused`` beside it."""
+    folder = folder or new_work_dir(spark, "readings_db")
+    inserted, refused = payloads.db_rows(load_readings(spark, data_dir))
+    write_batch_files(refused, os.path.join(folder, "refused"), batch_id, fmt="parquet")
+    write_batch_files(inserted, os.path.join(folder, "inserted"), batch_id, fmt="parquet")
+    return read_back(spark, os.path.join(folder, "inserted"), inserted)
 
 
-def monitor_counts_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    alert_rows, _store = monitor(load_readings(spark, data_dir, materialize=True), read_count_store(spark, data_dir))
-    return alert_rows
+def latest_temp_db_upsert(spark: SparkSession, data_dir: str, folder: str | None = None, batch_id: int = 1) -> DataFrame:
+    """Insert or overwrite each sensor's last-arriving temperature; return the table."""
+    rows = payloads.latest_temp_rows(load_readings(spark, data_dir))
+    return upsert_batch(spark, rows, folder or new_work_dir(spark, "sensor_db"), batch_id, "id")
 
 
-def word_count_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = topic_word_counts(spark, data_dir)
-    return counts.select(F.col("word").alias("doc_id"), F.col("word").alias("id"), F.col("cnt").alias("sumCount"))
+def count_store_upsert(spark: SparkSession, data_dir: str, folder: str | None = None, batch_id: int = 1) -> DataFrame:
+    """Upsert this input's per-sensor counts into the count table; return the table."""
+    return _upsert_counts(spark, data_dir, load_readings(spark, data_dir), folder, batch_id)
 
 
-def word_count_to_db(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = topic_word_counts(spark, data_dir)
-    return counts.select(F.col("word").alias("id"), F.col("cnt").alias("ct"))
+def monitor_counts_alerts(spark: SparkSession, data_dir: str, folder: str | None = None, batch_id: int = 1) -> DataFrame:
+    """Append no-drop alerts to the table ``alerts`` and upsert counts into ``count_store``; return the alerts."""
+    readings = load_readings(spark, data_dir, materialize=True)
+    folder = folder or _stored(spark, "monitor", read_count_store(spark, data_dir).select("id", "ct"), "count_store")
+    _upsert_counts(spark, data_dir, readings, os.path.join(folder, "count_store"), batch_id)
+    found = alert_messages(alerts.no_drop_alert(readings))
+    write_batch_files(found, os.path.join(folder, "alerts"), batch_id, fmt="parquet")
+    return read_back(spark, os.path.join(folder, "alerts"), found)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempest.session import new_work_dir
+from tempest.sinks.tables import upsert_batch
 from tempest.streaming import ingest as stream_ingest
 from tempest.streaming import word_count as stream_words
 
@@ -31,9 +32,8 @@ def sensor_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     return stream_ingest.read_readings(spark, out)
 
 
-def _topic_word_counts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Run the streaming word count over the topic channel; return the upserted table."""
-    work_dir = new_work_dir(spark, name)
+def _topic_word_counts(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame:
+    """Run the streaming word count over the topic channel, or continue it; return the upserted table."""
     out, ckpt = os.path.join(work_dir, "out"), os.path.join(work_dir, "checkpoint")
     query = stream_words.start_word_count(spark, feed_glob(data_dir, "word_feed"), out, ckpt,
                                           max_files_per_trigger=None, channel="topic")
@@ -41,22 +41,26 @@ def _topic_word_counts(spark: SparkSession, data_dir: str, name: str) -> DataFra
     return stream_words.current_counts(spark, out)
 
 
-def word_count_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_count_to_index(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """One search-index document per topic word, replaced as its count rises.
 
-    Returns the final documents: doc_id (the word), id, sumCount. The body
-    sent to the index is ``index_body`` of these rows.
+    Documents are written as JSON bodies, {"id": word, "sumCount": n}, to the
+    table ``index`` of ``work_dir``. Returns them read back: doc_id (the word),
+    id, sumCount. A run with the same ``work_dir`` continues the counts.
     """
-    counts = _topic_word_counts(spark, data_dir, "word_index")
-    return counts.select(F.col("word").alias("doc_id"), F.col("word").alias("id"), F.col("cnt").alias("sumCount"))
+    work_dir = work_dir or new_work_dir(spark, "word_index")
+    counts = _topic_word_counts(spark, data_dir, work_dir)
+    body = F.to_json(F.struct(F.col("word").alias("id"), F.col("cnt").alias("sumCount")))
+    index = upsert_batch(spark, counts.select(F.col("word").alias("doc_id"), body.alias("body")),
+                         os.path.join(work_dir, "index"), 1, "doc_id")
+    return index.select("doc_id", F.inline(F.array(F.from_json("body", "id string, sumCount bigint"))))
 
 
-def index_body(docs: DataFrame) -> DataFrame:
-    """The JSON body of each word document: {"id": word, "sumCount": n}."""
-    return docs.select("doc_id", F.to_json(F.struct("id", "sumCount")).alias("body"))
+def word_count_to_db(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The word table (id primary key, ct) after upserting the streaming topic counts.
 
-
-def word_count_to_db(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The word table (id primary key, ct) after upserting the streaming topic counts."""
-    counts = _topic_word_counts(spark, data_dir, "word_db")
+    A run with the same ``work_dir`` continues where the last one stopped and
+    counts only lines that are new.
+    """
+    counts = _topic_word_counts(spark, data_dir, work_dir or new_work_dir(spark, "word_db"))
     return counts.select(F.col("word").alias("id"), F.col("cnt").alias("ct"))

@@ -10,6 +10,8 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tempest.session import new_work_dir
 from tempest.sinks.writers import write_batch_files
@@ -29,3 +31,19 @@ def write_tables(spark: SparkSession, job: str, outputs: dict[str, DataFrame], b
 def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """Read a written output with the columns and types of ``like``."""
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+
+
+def upsert_batch(spark: SparkSession, updates: DataFrame, folder: str, batch_id: int, key: str,
+                 newest: str = "batch") -> DataFrame:
+    """Upsert ``updates`` into the keyed table in ``folder`` and return the table's rows.
+
+    Only the batch's own rows are written. Of the rows with one key the table
+    shows that of the latest batch, or the one with the largest ``newest``
+    column. Writing a batch id again replaces its rows, so a replay changes
+    nothing, whatever came after it.
+    """
+    write_batch_files(updates, folder, batch_id, fmt="parquet")
+    written = spark.read.schema(T.StructType([*updates.schema, T.StructField("batch", T.LongType())])).parquet(folder)
+    values = [c for c in updates.columns if c != key]
+    latest = written.groupBy(key).agg(F.max_by(F.struct(*values), newest).alias("last"))
+    return latest.select(*[F.col(c) if c == key else F.col(f"last.{c}").alias(c) for c in updates.columns])

@@ -12,6 +12,10 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
+#: Quotes are doubled and blanks kept, so a field may hold separators, quotes and line breaks.
+CSV_OPTIONS = {"header": "false", "escape": '"', "lineSep": "\n",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 
 def write_batch_files(df: DataFrame, folder: str, batch_id: int, fmt: str = "csv") -> str:
     """Write one batch under ``folder/batch=<id>`` with overwrite.
@@ -22,7 +26,7 @@ def write_batch_files(df: DataFrame, folder: str, batch_id: int, fmt: str = "csv
     path = os.path.join(folder, f"batch={batch_id}")
     writer = df.write.mode("overwrite")
     if fmt == "csv":
-        writer.option("header", "false").csv(path)
+        writer.options(**CSV_OPTIONS).csv(path)
     else:
         writer.format(fmt).save(path)
     return path

@@ -161,11 +161,11 @@ def test_batch_files_replay_adds_nothing(spark, tmp_path):
     assert spark.read.text(folder).count() == 20
 
 
-def test_word_documents_encode_as_json(spark, small):
+def test_word_documents_are_written_as_json_and_resume(spark, small, tmp_path):
     import json
     from tempest.plans import stream_jobs
     folder, _ = small
-    docs = stream_jobs.word_count_to_index(spark, folder)
-    for row in stream_jobs.index_body(docs).collect():
-        body = json.loads(row.body)
-        assert body["id"] == row.doc_id and body["sumCount"] >= 1
+    first = stream_jobs.word_count_to_index(spark, folder, str(tmp_path)).collect()
+    bodies = spark.read.parquet(str(tmp_path / "index")).collect()
+    assert {(b.doc_id, b.doc_id, json.loads(b.body)["sumCount"]) for b in bodies} == {tuple(r) for r in first}
+    assert sorted(stream_jobs.word_count_to_index(spark, folder, str(tmp_path)).collect()) == sorted(first)
