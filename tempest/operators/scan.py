@@ -33,6 +33,8 @@ from pyspark.sql import functions as F
 DEFAULT_CHUNK_SECONDS = None
 # Rows per (key, chunk) that automatic sizing aims for at the hottest key.
 TARGET_ROWS_PER_CHUNK = 1_000_000
+# Length of time over which automatic sizing measures how fast rows come.
+RATE_SECONDS = 600
 # Width used when the data gives no rate (empty input).
 FALLBACK_CHUNK_SECONDS = 3600.0
 
@@ -64,24 +66,22 @@ def auto_chunk_seconds(df: DataFrame, keys: list[str], time_col: str,
                        target_rows: int = TARGET_ROWS_PER_CHUNK, chunks_per_core: int = 4) -> float:
     """Chunk width from the data: bounded rows per chunk, enough chunks to spread.
 
-    One aggregation over the key and time columns (partially aggregated
-    before its shuffle) gives each key's row count and time span. The width
-    puts at most about ``target_rows`` of the hottest key in one chunk, and
-    cuts the whole span into at least ``chunks_per_core`` chunks per core so
-    that a scan without keys (or with few keys) still runs in parallel.
-    Only two numbers reach the driver.
+    Rows are counted by key and stretch of ``RATE_SECONDS`` (partially
+    aggregated before the shuffle). The width puts at most about
+    ``target_rows`` of the busiest key's busiest stretch in one chunk, and cuts
+    the stretches that hold rows into at least ``chunks_per_core`` chunks per
+    core, so that a scan without keys (or with few keys) still runs in
+    parallel. Single rows far off in time change neither. Only two numbers
+    reach the driver.
     """
-    t = F.unix_micros(F.col(time_col).cast("timestamp"))
-    grouped = df.groupBy(*keys) if keys else df.groupBy()
-    stats = grouped.agg(F.count(F.lit(1)).alias("n"), F.min(t).alias("lo"), F.max(t).alias("hi"))
-    span_s = (F.col("hi") - F.col("lo")) / F.lit(1e6)
-    row = stats.agg(F.max(F.col("n") / F.greatest(span_s, F.lit(1.0))).alias("rate"),
-                    ((F.max("hi") - F.min("lo")) / F.lit(1e6)).alias("span")).first()
-    if row is None or not row["rate"]:
+    stretch = F.floor(F.unix_micros(F.col(time_col).cast("timestamp")) / F.lit(RATE_SECONDS * 1_000_000))
+    counted = df.groupBy(*keys, stretch.alias("__stretch")).agg(F.count(F.lit(1)).alias("__n"))
+    row = counted.agg(F.max("__n").alias("most"), F.approx_count_distinct("__stretch").alias("stretches")).first()
+    if not row["most"]:
         return FALLBACK_CHUNK_SECONDS
     cores = df.sparkSession.sparkContext.defaultParallelism
-    by_rows = float(target_rows) / float(row["rate"])
-    by_spread = max(float(row["span"] or 0.0), 1.0) / float(chunks_per_core * cores)
+    by_rows = target_rows * RATE_SECONDS / row["most"]
+    by_spread = row["stretches"] * RATE_SECONDS / (chunks_per_core * cores)
     return max(1.0, min(by_rows, by_spread))
 
 
