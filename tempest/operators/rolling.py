@@ -69,6 +69,6 @@ def with_arrival_number(df: DataFrame, keys: list[str], order: list[str], time_c
 
 def with_previous(readings: DataFrame, cols: dict[str, Column], keys=("id",), order=ARRIVAL,
                   chunk_seconds: float | None = DEFAULT_CHUNK_SECONDS) -> DataFrame:
-    """Add the previous row's values (per key, arrival order) as new columns."""
+    """Add the previous row's values (per key, in ``order``, which starts with a time) as new columns."""
     return _scan(readings, previous=[Previous(n, c) for n, c in cols.items()], keys=keys, order=order,
-                 chunk_seconds=chunk_seconds)
+                 chunk_seconds=chunk_seconds, time_col=order[0])

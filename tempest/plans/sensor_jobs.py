@@ -254,6 +254,16 @@ def no_drop_alert(spark: SparkSession, data_dir: str, interval_s: int = 10) -> D
     return alerts.no_drop_alert(load_readings(spark, data_dir, materialize=True), interval_s)
 
 
+def no_drop_alert_event_time(spark: SparkSession, data_dir: str, interval_s: int = 10, delay_s: int = 2) -> DataFrame:
+    """The no-drop alert on event time; readings behind the watermark go to their own table instead."""
+    r = lateness.with_watermark(load_readings(spark, data_dir, materialize=True), delay_s)
+    late = F.coalesce(F.col("ts") <= F.col("wm"), F.lit(False))
+    split = {"late": r.where(late), "in_time": r.where(~late)}
+    paths = write_tables(spark, "no_drop_event_time", split)
+    in_time = read_back(spark, paths["in_time"], split["in_time"])
+    return alerts.no_drop_alert(in_time, interval_s, order=("rt", "received_at", "msg_id"))
+
+
 def sensor_alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor: readings, jump alerts, largest jump, side routes, no-drop alerts."""
     r = load_readings(spark, data_dir, materialize=True)
