@@ -12,22 +12,11 @@ from tempest.operators.ingest import QUARANTINE_COLUMNS, READING_COLUMNS, parse_
 from tempest.operators.routing import HIGH_THRESHOLD
 from tempest.sources.feeds import stream_table
 
-# Longest wait for redeliveries in jobs that keep messages in stream state.
-DEDUPE_HORIZON = "10 minutes"
-
 COLUMN_TYPES = {"msg_id": "bigint", "received_at": "timestamp", "channel": "string", "payload": "string", "reason": "string",
                 "id": "string", "ts": "bigint", "temp": "double", "rt": "timestamp"}
 HIGH_LOW_COLUMNS = ["msg_id", "received_at", "id", "ts", "temp"]
 
 
-def dedupe_stream(feed: DataFrame, horizon: str = DEDUPE_HORIZON) -> DataFrame:
-    """Drop redelivered messages by msg_id, with state bounded by a watermark.
-
-    Messages further behind than ``horizon`` are lost; ``append_new`` keeps them.
-    """
-    return feed.withWatermark("received_at", horizon).dropDuplicatesWithinWatermark(["msg_id"])
-
-
 def _written(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     schema = ", ".join(f"{c} {COLUMN_TYPES[c]}" for c in columns)
     return spark.read.schema(f"{schema}, hour string, batch bigint").parquet(path)

@@ -1,113 +1,60 @@
 """Streaming monitor: per-sensor reading counts and no-drop alerts with durable state.
 
-Per sensor the state store keeps the reading count, the last temperature and
-an optional pending deadline (with the reading that set it). Readings of a
-micro-batch are applied in arrival order with the rules of
-``tempest.operators.alerts.no_drop_alert``; a deadline that is still pending
-at the end of a batch becomes an event-time timeout on ``received_at``, so it
-fires when the watermark passes it - also for a sensor that never reports
-again, and also after the query is stopped and resumed from its checkpoint.
-
-Outputs, written per batch id with overwrite (idempotent on replay):
-``alerts`` (id, alert_at, rise_msg_id) and ``counts`` (id, ct).
+Readings are applied in arrival order with the rules of
+``tempest.operators.alerts.no_drop_alert``. A deadline fires once every
+reading before it has been applied, also for a sensor that never reports
+again, and also after the monitor was stopped and resumed.
+
+Tables: ``alerts`` (id, alert_at, rise_msg_id, pending), ``sensors`` (the state:
+one row per sensor) and ``late`` (readings that came too late to be applied).
 """
 
 from __future__ import annotations
 
-import os
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tempest.operators.ingest import parse_feed
+from tempest.operators.alerts import no_drop_alert
 from tempest.sinks.payloads import merge_by_key
-from tempest.sources.feeds import stream_table
-from tempest.session import ship_library
-from tempest.streaming.ingest import DEDUPE_HORIZON
-
-INTERVAL_US = 10_000_000
-
-OUTPUT_SCHEMA = T.StructType([
-    T.StructField("kind", T.StringType()),
-    T.StructField("id", T.StringType()),
-    T.StructField("ct", T.LongType()),
-    T.StructField("alert_at_us", T.LongType()),
-    T.StructField("rise_msg_id", T.LongType()),
-])
-STATE_SCHEMA = T.StructType([
-    T.StructField("ct", T.LongType()),
-    T.StructField("last", T.DoubleType()),
-    T.StructField("deadline_us", T.LongType()),
-    T.StructField("rise_msg_id", T.LongType()),
-])
-
-
-def _step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    sensor = key[0]
-    if state.exists:
-        ct, last, deadline, rise = state.get
-    else:
-        ct, last, deadline, rise = 0, None, None, None
-    alerts = []
-    if state.hasTimedOut:
-        if deadline is not None:
-            alerts.append((deadline, rise))
-        deadline, rise = None, None
-    else:
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(["t_us", "msg_id"], kind="mergesort")
-        for t_us, msg_id, temp in zip(rows["t_us"].tolist(), rows["msg_id"].tolist(), rows["temp"].tolist()):
-            if deadline is not None and deadline <= t_us:
-                alerts.append((deadline, rise))
-                deadline, rise = None, None
-            if last is None or temp > last:
-                if deadline is None:
-                    deadline, rise = t_us + INTERVAL_US, msg_id
-            elif temp < last:
-                deadline, rise = None, None
-            last = temp
-            ct += 1
-    state.update((ct, last, deadline, rise))
-    if deadline is not None:
-        watermark = state.getCurrentWatermarkMs()
-        if deadline // 1000 + 1 > watermark:
-            state.setTimeoutTimestamp(deadline // 1000 + 1)
-        else:
-            # Already behind the watermark: no earlier reading can still come.
-            alerts.append((deadline, rise))
-            state.update((ct, last, None, None))
-    out = [("count", sensor, ct, None, None)] + [("alert", sensor, None, a, r) for a, r in alerts]
-    yield pd.DataFrame.from_records(out, columns=OUTPUT_SCHEMA.names)
-
-
-def start_monitor(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                  watermark_delay: str = DEDUPE_HORIZON, max_files_per_trigger: int | None = 1,
-                  available_now: bool = True) -> StreamingQuery:
-    """Run the monitor over feed files arriving in ``source``."""
-    ship_library(spark)
-    feed = stream_table(spark, source, "sensor_feed", max_files_per_trigger)
-    deduped = feed.withWatermark("received_at", watermark_delay).dropDuplicatesWithinWatermark(["msg_id"])
-    readings = parse_feed(deduped).filter(F.col("reason").isNull()).select(
-        "id", "msg_id", "temp", F.unix_micros("received_at").alias("t_us"), "received_at")
-    updates = readings.groupBy("id").applyInPandasWithState(
-        _step, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        batch.filter(F.col("kind") == F.lit("alert")).select(
-            "id", F.timestamp_micros("alert_at_us").alias("alert_at"), "rise_msg_id").write.mode(
-            "overwrite").parquet(os.path.join(out_dir, "alerts", f"batch={batch_id}"))
-        batch.filter(F.col("kind") == F.lit("count")).select("id", "ct").write.mode("overwrite").parquet(
-            os.path.join(out_dir, "counts", f"batch={batch_id}"))
-        batch.unpersist()
-
-    writer = updates.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+from tempest.streaming.in_order import DELAY_SECONDS, Turn, read_newest, read_table, start_in_order
+
+INTERVAL_SECONDS = 10
+ALERTS = "id string, alert_at timestamp, rise_msg_id bigint, pending boolean"
+SENSORS = "id string, ct bigint, received_at timestamp, msg_id bigint, temp double, alert_at timestamp, rise_msg_id bigint"
+
+
+def _as_readings(sensors: DataFrame) -> DataFrame:
+    """The shortest run of readings that leaves each sensor in its saved state.
+
+    With a deadline pending that is the rise that set it, at the sensor's last
+    temperature. Without one it is a fall to that temperature, which clears
+    the deadline that a sensor's first reading sets.
+    """
+    waits = F.col("alert_at").isNotNull()
+    rise = F.struct((F.col("alert_at") - F.make_dt_interval(secs=F.lit(INTERVAL_SECONDS))).alias("received_at"),
+                    F.col("rise_msg_id").alias("msg_id"), "temp", F.col("ct").alias("n"))
+    top = F.struct(F.timestamp_micros(F.unix_micros("received_at") - 1).alias("received_at"), "msg_id",
+                   F.lit(float("inf")).alias("temp"), F.lit(0).cast("long").alias("n"))
+    fall = F.struct("received_at", "msg_id", "temp", F.col("ct").alias("n"))
+    return sensors.select("id", F.inline(F.when(waits, F.array(rise)).otherwise(F.array(top, fall))))
+
+
+def _apply(turn: Turn) -> None:
+    fresh = turn.ready.select("id", "received_at", "msg_id", "temp", F.lit(1).cast("long").alias("n"))
+    rows = fresh.unionByName(_as_readings(turn.before("sensors", SENSORS)))
+    pending = F.unix_micros("alert_at") > F.lit(turn.until_us)
+    alerts = turn.save("alerts", no_drop_alert(rows, INTERVAL_SECONDS).withColumn("pending", pending))
+    last = rows.groupBy("id").agg(
+        F.sum("n").alias("ct"),
+        F.max_by(F.struct("received_at", "msg_id", "temp"), F.struct("received_at", "msg_id")).alias("last"))
+    turn.save("sensors", last.select("id", "ct", "last.*").join(alerts.filter("pending").drop("pending"), "id", "left"))
+
+
+def start_monitor(spark: SparkSession, source: str, out_dir: str, checkpoint: str, delay_s: int = DELAY_SECONDS,
+                  max_files_per_trigger: int | None = 1, available_now: bool = True) -> StreamingQuery:
+    """Run the monitor over feed files arriving in ``source``, up to ``delay_s`` out of order."""
+    return start_in_order(spark, source, out_dir, checkpoint, _apply, delay_s, max_files_per_trigger, available_now)
 
 
 def alert_messages(alerts: DataFrame) -> DataFrame:
@@ -118,13 +65,11 @@ def alert_messages(alerts: DataFrame) -> DataFrame:
 
 
 def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The alert table: every alert once, with its message."""
-    path = os.path.join(out_dir, "alerts")
-    alerts = spark.read.parquet(path).select("id", "alert_at", "rise_msg_id").distinct()
-    return alert_messages(alerts)
+    """The alert table: every alert that has fired, with its message."""
+    return alert_messages(read_table(spark, out_dir, "alerts", ALERTS).filter(~F.col("pending")))
 
 
 def count_store_after(spark: SparkSession, out_dir: str, count_store: DataFrame) -> DataFrame:
-    """count_store with each sensor's latest count upserted (counts only grow)."""
-    counts = spark.read.parquet(os.path.join(out_dir, "counts")).groupBy("id").agg(F.max("ct").alias("ct"))
+    """count_store with each sensor's count upserted."""
+    counts = read_newest(spark, out_dir, "sensors", SENSORS).select("id", "ct")
     return merge_by_key(count_store.select("id", "ct"), counts, "id", ["ct"])
