@@ -33,6 +33,15 @@ def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
+def read_keyed(spark: SparkSession, folder: str, schema: str | T.StructType, key: str, newest: str = "batch") -> DataFrame:
+    """The rows of the keyed table in ``folder``: of those with one key, the one with the largest ``newest`` column."""
+    fields = spark.createDataFrame([], schema).schema
+    written = spark.read.schema(T.StructType([*fields, T.StructField("batch", T.LongType())])).parquet(folder)
+    values = [c for c in fields.names if c != key]
+    latest = written.groupBy(key).agg(F.max_by(F.struct(*values), newest).alias("last"))
+    return latest.select(*[F.col(c) if c == key else F.col(f"last.{c}").alias(c) for c in fields.names])
+
+
 def upsert_batch(spark: SparkSession, updates: DataFrame, folder: str, batch_id: int, key: str,
                  newest: str = "batch") -> DataFrame:
     """Upsert ``updates`` into the keyed table in ``folder`` and return the table's rows.
@@ -43,7 +52,4 @@ def upsert_batch(spark: SparkSession, updates: DataFrame, folder: str, batch_id:
     nothing, whatever came after it.
     """
     write_batch_files(updates, folder, batch_id, fmt="parquet")
-    written = spark.read.schema(T.StructType([*updates.schema, T.StructField("batch", T.LongType())])).parquet(folder)
-    values = [c for c in updates.columns if c != key]
-    latest = written.groupBy(key).agg(F.max_by(F.struct(*values), newest).alias("last"))
-    return latest.select(*[F.col(c) if c == key else F.col(f"last.{c}").alias(c) for c in updates.columns])
+    return read_keyed(spark, folder, updates.schema, key, newest)

@@ -4,7 +4,7 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
-from tempest.streaming import monitor
+from tempest.streaming import monitor, sensors
 
 BASE = datetime(2024, 5, 6, 6, 0, 0, tzinfo=timezone.utc)
 FEED = "msg_id bigint, received_at timestamp, channel string, payload string"
@@ -38,3 +38,23 @@ def test_monitor_keeps_deadlines_wherever_the_feed_is_cut(spark, tmp_path):
     out = follow(spark, tmp_path, monitor.start_monitor, files, delay_s=0)
     alerts = monitor.read_alerts(spark, out).select(F.unix_timestamp("alert_at") - int(BASE.timestamp()), "rise_msg_id")
     assert sorted(map(tuple, alerts.collect())) == [(10, 1), (26, 6)]
+
+
+def test_watch_keeps_state_across_stops(spark, tmp_path):
+    files = [[(2, 5, "a,5,31"), (1, 0, "a,0,20")], [(3, 6, "a,6,31"), (2, 5, "a,5,31"), (4, 6, "A,6,-1")], [(5, 9, "a,9,12.5")], [(6, 99, "x")]]
+    out = follow(spark, tmp_path, sensors.start_watch, files, delay_s=1)
+    assert sorted(map(tuple, sensors.read_watched(spark, out).collect())) == [
+        (1, "a", 0, 20.0, None, 20.0, False, "main"), (2, "a", 5, 31.0, 20.0, 31.0, True, "main"),
+        (3, "a", 6, 31.0, 31.0, 31.0, False, "side"), (4, "A", 6, -1.0, None, -1.0, False, "side"),
+        (5, "a", 9, 12.5, 31.0, 31.0, True, "side")]
+    assert sorted(r.msg_id for r in spark.read.parquet(out + "/jumps").collect()) == [2, 5]
+
+
+def test_stores_stay_in_step(spark, tmp_path):
+    out = str(tmp_path / "out")
+    sensors.fill_stores(out, spark.createDataFrame([("a", 50), ("old", 3)], "id string, ct bigint"),
+                        spark.createDataFrame([("a", "1.0"), ("dirty", "")], "field string, value string"))
+    files = [[(1, 0, "a,0,20"), (2, 1, "b,1,7.5")], [(3, 2, "a,2,21"), (3, 2, "a,2,21")], [(4, 99, None)]]
+    follow(spark, tmp_path, sensors.start_store_sync, files, delay_s=1)
+    assert sorted(map(tuple, sensors.read_stores(spark, out).collect())) == [
+        ("a", 2, "21.0", "2", "21.0"), ("b", 1, "7.5", "1", "7.5"), ("dirty", None, "", None, None), ("old", 3, None, None, None)]
