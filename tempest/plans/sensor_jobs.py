@@ -254,6 +254,11 @@ def no_drop_alert(spark: SparkSession, data_dir: str, interval_s: int = 10) -> D
     return alerts.no_drop_alert(load_readings(spark, data_dir, materialize=True), interval_s)
 
 
+def no_drop_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated no-drop alerts of a sensor joined into incidents that a fall closes."""
+    return alerts.no_drop_incidents(load_readings(spark, data_dir, materialize=True))
+
+
 def no_drop_alert_event_time(spark: SparkSession, data_dir: str, interval_s: int = 10, delay_s: int = 2) -> DataFrame:
     """The no-drop alert on event time; readings behind the watermark go to their own table instead."""
     r = lateness.with_watermark(load_readings(spark, data_dir, materialize=True), delay_s)

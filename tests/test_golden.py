@@ -102,6 +102,15 @@ def test_no_drop_alert_example(spark):
     assert got == [10.0, 26.0]
 
 
+def test_no_drop_incidents_example(spark):
+    r = readings(spark, [(n, t, "a", t, temp) for n, (t, temp) in
+                         enumerate([(0, 20.0), (4, 21.0), (8, 21.0), (12, 22.0), (15, 19.0), (16, 20.0)], 1)])
+    found = alerts.no_drop_incidents(r).orderBy("opened_at").collect()
+    seconds = lambda t: t and (t - BASE.replace(tzinfo=None)).total_seconds()
+    assert [(seconds(x.opened_at), x.alerts, x.rise_msg_id, seconds(x.closed_at), x.peak_temp) for x in found] == [
+        (10, 1, 1, 15, 22.0), (26, 1, 6, None, 20.0)]
+
+
 def test_no_drop_alert_brute_force(spark):
     # Random walk against a direct per-record simulation of the rules.
     import random

@@ -4,7 +4,7 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
-from tempest.streaming import monitor, sensors
+from tempest.streaming import monitor, revisions, sensors
 
 BASE = datetime(2024, 5, 6, 6, 0, 0, tzinfo=timezone.utc)
 FEED = "msg_id bigint, received_at timestamp, channel string, payload string"
@@ -58,3 +58,15 @@ def test_stores_stay_in_step(spark, tmp_path):
     follow(spark, tmp_path, sensors.start_store_sync, files, delay_s=1)
     assert sorted(map(tuple, sensors.read_stores(spark, out).collect())) == [
         ("a", 2, "21.0", "2", "21.0"), ("b", 1, "7.5", "1", "7.5"), ("dirty", None, "", None, None), ("old", 3, None, None, None)]
+
+
+def test_windows_are_revised_wherever_the_feed_is_cut(spark, tmp_path):
+    times = [101, 104, 107, 103, 109, 102, 120, 121, 100, 130]
+    messages = [(n, n, f"a,{ts},1.0") for n, ts in enumerate(times)]
+    files = [messages[:3], messages[3:4], messages[4:8], messages[8:], [(99, 99, "end")]]
+    out = follow(spark, tmp_path, revisions.start_window_revisions, files, delay_s=0)
+    got = revisions.read_revisions(spark, out).select(F.unix_timestamp("window_start"), "revision", "cnt", "msg_id")
+    assert sorted(map(tuple, got.collect())) == [
+        (100, 0, 2, None), (100, 1, 3, 3), (105, 0, 2, None), (120, 0, 2, None), (130, 0, 1, None)]
+    rejected = spark.read.parquet(out + "/judged").filter("status = 'rejected'")
+    assert sorted(r.ts for r in rejected.collect()) == [100, 102]
