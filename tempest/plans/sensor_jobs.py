@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from tempest.operators import aggregates, alerts, changelog, ingest, lateness, rolling, routing, windows
 from tempest.operators.scan import DEFAULT_CHUNK_SECONDS
-from tempest.session import checkpoint_root
+from tempest.session import computed_once
 from tempest.sinks.tables import read_back, write_tables
 from tempest.sources.feeds import read_sensor_feed
 
@@ -32,16 +32,10 @@ def load_readings(spark: SparkSession, data_dir: str, materialize: bool = False)
     consume the readings in several branches - a chunked scan reads them for
     its local pass and for its chunk summary - then parse the feed once
     instead of once per branch, as they would when reading the ingest job's
-    readings table. The rows are held in executor storage only while the
-    checkpoint is written, so the plan is computed once.
+    readings table.
     """
     r = ingest.readings(read_sensor_feed(spark, data_dir))
-    if materialize:
-        checkpoint_root(spark)
-        held = r.persist(StorageLevel.MEMORY_AND_DISK)
-        r = held.checkpoint(eager=True)
-        held.unpersist()
-    return r
+    return computed_once(r) if materialize else r
 
 
 # ---------------------------------------------------------------- ingest
@@ -437,7 +431,7 @@ def avg_temp_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average temperature per sensor through the (sum, count) user aggregate."""
     from tempest.functions.udfs import register_avg_merge, user_average
     register_avg_merge(spark)
-    return user_average(load_readings(spark, data_dir).select("msg_id", "id", "temp"), "id", "temp")
+    return user_average(load_readings(spark, data_dir, materialize=True).select("msg_id", "id", "temp"), "id", "temp")
 
 
 def lateral_split_ids(spark: SparkSession, data_dir: str) -> DataFrame:

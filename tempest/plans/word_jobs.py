@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tempest.operators import windows, words
+from tempest.session import computed_once
 from tempest.sources.feeds import read_word_feed
 
 WORD_WINDOW_APPLY_SCHEMA = ("word string, window_start timestamp, window_end timestamp, "
                             "cnt bigint, line_ids array<bigint>")
 
 
-def load_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tokens of every word line in ``data_dir``."""
-    return words.tokens(read_word_feed(spark, data_dir))
+def load_tokens(spark: SparkSession, data_dir: str, materialize: bool = False) -> DataFrame:
+    """Tokens of every word line in ``data_dir``; ``materialize`` splits the lines once for jobs that scan them in order."""
+    toks = words.tokens(read_word_feed(spark, data_dir))
+    return computed_once(toks) if materialize else toks
 
 
 def word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +33,7 @@ def word_count_without_stopword(spark: SparkSession, data_dir: str, stop: str =
 
 
 def rolling_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return words.rolling_word_count(load_tokens(spark, data_dir))
+    return words.rolling_word_count(load_tokens(spark, data_dir, materialize=True))
 
 
 def distinct_words_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,20 +56,20 @@ def word_slide_proctime(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_session_proctime(spark: SparkSession, data_dir: str) -> DataFrame:
     # Tokens of one line share a time: pre-aggregate them before sessionizing.
-    per_time = load_tokens(spark, data_dir).groupBy("word", "received_at").agg(F.count(F.lit(1)).alias("n"))
+    per_time = computed_once(load_tokens(spark, data_dir).groupBy("word", "received_at").agg(F.count(F.lit(1)).alias("n")))
     out = windows.sessions(per_time, ["word"], "received_at", 5, {"cnt": ("sum", F.col("n"))})
     return out.select("word", "session_start", "session_end", F.col("cnt").cast("long").alias("cnt"))
 
 
 def word_count_tumble(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = windows.count_tumble(load_tokens(spark, data_dir), ["word"], words.TOKEN_ORDER, "received_at", 5, [
+    out = windows.count_tumble(load_tokens(spark, data_dir, materialize=True), ["word"], words.TOKEN_ORDER, "received_at", 5, [
         F.max_by(F.struct("line_id", "pos"), "__n").alias("last")])
     return out.select("word", "window_no", "cnt", F.col("last.line_id").alias("line_id"),
                       F.col("last.pos").alias("pos"))
 
 
 def word_count_slide(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = windows.count_slide(load_tokens(spark, data_dir), ["word"], words.TOKEN_ORDER, "received_at", 5, 2, [
+    out = windows.count_slide(load_tokens(spark, data_dir, materialize=True), ["word"], words.TOKEN_ORDER, "received_at", 5, 2, [
         F.max_by(F.struct("line_id", "pos"), "__n").alias("last")])
     return out.select("word", "n", "cnt", F.col("last.line_id").alias("line_id"), F.col("last.pos").alias("pos"))
 

@@ -7,7 +7,8 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session time (event times are epoch
 # seconds), adaptive execution for runtime re-planning and skew splitting.
@@ -73,6 +74,19 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), "tempest", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, for jobs that read it several times.
+
+    The rows are held in executor storage only while the checkpoint is
+    written, so that the plan runs once.
+    """
+    checkpoint_root(df.sparkSession)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    written = held.checkpoint(eager=True)
+    held.unpersist()
+    return written
+
+
 _SHIPPED: set[str] = set()
 
 
