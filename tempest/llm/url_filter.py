@@ -12,23 +12,21 @@ from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tempest.llm.tables import prepare_workers
+from tempest.llm.tables import few, prepare_workers, save_table
 
 
 #: Characters of context at most.
 ORDER = 5
-#: Counts are kept in a table of this many slots by hash, so the models' size is fixed however many URLs there are.
-SLOTS = 2**20
 #: Weight of the next shorter context's prediction, in observations.
 SMOOTHING = 1.5
 #: One labelled URL in this many is held out of the counts and sets the threshold.
 HELD_OUT = 5
-_STEP = np.uint64(0x9E3779B97F4A7C15)
+#: Steps in which log-likelihoods are added up.
+UNIT = 2**30
 
 
 @dataclass(frozen=True)
@@ -49,50 +47,64 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return F.translate(part(1), ascii_uppercase, ascii_lowercase), part(2)
 
 
-def _slots(urls: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each character of all URLs: its URL's number, and the slots of its contexts and of those with it.
+def _pairs(urls: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
+    """For each character of all URLs: its URL's place, and the character after a context of 0 to ORDER others.
 
-    A URL starts after ORDER padding bytes and is closed by an end mark.
+    The bytes of a context and its character are packed into one number. A URL
+    starts after ORDER padding bytes and is closed by an end mark; neither
+    byte occurs in UTF-8.
     """
-    raw = [b"\2" * ORDER + u.encode("utf-8", "surrogatepass") + b"\3" for u in urls]
+    raw = [b"\xfe" * ORDER + u.as_py().encode("utf-8", "surrogatepass") + b"\xff" for u in urls]
     lengths = np.array([len(r) for r in raw], np.int64)
-    chars = np.frombuffer(b"".join(raw), np.uint8).astype(np.uint64)
-    owner = np.repeat(np.arange(len(raw)), lengths)
-    inside = np.arange(len(chars)) - np.repeat(np.cumsum(lengths) - lengths, lengths) >= ORDER
-    slot = lambda h, salt: (((h + np.uint64(salt)) * _STEP) >> np.uint64(44)).astype(np.int64)
-    before = lambda h: np.concatenate([h[:1], h[:-1]])
-    contexts, grams, context = [], [], np.zeros(len(chars), np.uint64)
-    for k in range(ORDER + 1):
-        gram = (before(context) if k else context) * _STEP + chars + np.uint64(1)
-        contexts.append(slot(before(context) if k else context, 2 * k)[inside])
-        grams.append(slot(gram, 2 * k + 1)[inside])
-        context = gram
-    return owner[inside], np.array(contexts), np.array(grams)
+    chars = np.frombuffer(b"".join(raw), np.uint8).astype(np.int64)
+    inside = np.flatnonzero(np.arange(len(chars)) - np.repeat(np.cumsum(lengths) - lengths, lengths) >= ORDER)
+    pairs = [chars[inside]]
+    for k in range(1, ORDER + 1):
+        pairs.append(pairs[-1] | chars[inside - k] << 8 * k)
+    return np.repeat(np.arange(len(raw)), lengths - ORDER), pairs
 
 
 def _count(batches):
-    counts = np.zeros((2, SLOTS), np.int64)
     for batch in batches:
-        frame = batch.to_pandas()
-        for label in (0, 1):
-            urls = frame["url"][frame["accepted"] == label]
-            if len(urls):
-                _, contexts, grams = _slots(urls)
-                counts[label] += np.bincount(np.concatenate([contexts.ravel(), grams.ravel()]), minlength=SLOTS)
-    at = np.flatnonzero(counts.sum(axis=0))
-    yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[0, at]), pa.array(counts[1, at])], ["slot", "rejected", "accepted"])
-
-
-def score_urls(urls: pd.Series, counts: np.ndarray) -> np.ndarray:
-    """Log-likelihood of each URL under the accepted counts less that under the rejected, by character."""
-    owner, contexts, grams = _slots(urls)
-    total = np.zeros(len(owner))
-    for row, sign in ((0, -1), (1, 1)):
-        chance = np.full(len(owner), 1 / 256)
-        for c, g in zip(contexts, grams):
-            chance = (counts[row, g] + SMOOTHING * chance) / (counts[row, c] + SMOOTHING)
-        total += sign * np.log(np.minimum(chance, 1))
-    return np.bincount(owner, total, len(urls)) / np.maximum(np.bincount(owner, minlength=len(urls)), 1)
+        owner, pairs = _pairs(batch.column(0))
+        accepted = batch.column(1).fill_null(-1).to_numpy(zero_copy_only=False)[owner]
+        for k, found in enumerate(pairs):
+            distinct, at = np.unique(found, return_inverse=True)
+            counts = [np.bincount(at[accepted == label], minlength=len(distinct)) for label in (0, 1)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(distinct), k, np.int32)), *map(pa.array, [distinct, *counts])],
+                                             ["length", "pair", "rejected", "accepted"])
+
+
+def _longest_pairs(batches):
+    for batch in batches:
+        owner, pairs = _pairs(batch.column(1))
+        yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner)), pa.array(pairs[-1])], ["row", "pair"])
+
+
+def pair_gains(spark: SparkSession, urls: DataFrame) -> DataFrame:
+    """For each context of ORDER characters and the next one in ``urls``: how much likelier it is if accepted.
+
+    ``urls`` has url and accepted, 1 or 0, or null for a URL that is only to be
+    scored. Pairs are counted exactly, in a table that grows with the URLs. A
+    pair's chance builds on that under the context without its first
+    character, which at most 256 pairs share. Gains are whole numbers of
+    1 / UNIT, so that their sums don't depend on the order of rows.
+    """
+    counted = save_table(spark, urls.select("url", "accepted").mapInArrow(_count, "length int, pair long, rejected long, accepted long")
+                         .groupBy("length", "pair").agg(F.sum("rejected").alias("rejected"), F.sum("accepted").alias("accepted")), "url-pairs")
+    context = Window.partitionBy(F.shiftright("pair", 8))
+    chance = lambda label, shorter: (F.col(label) + SMOOTHING * shorter) / (F.sum(label).over(context) + SMOOTHING)
+    chances = None
+    for k in range(ORDER + 1):
+        pairs = counted.where(F.col("length") == k)
+        before = [F.lit(1 / 256)] * 2
+        if chances is not None:
+            pairs = pairs.withColumn("shorter", F.col("pair").bitwiseAND(F.lit(2 ** (8 * k) - 1))).join(chances, "shorter")
+            before = [F.col("if_rejected"), F.col("if_accepted")]
+        chances = pairs.select(F.col("pair").alias("shorter"), chance("rejected", before[0]).alias("if_rejected"),
+                               chance("accepted", before[1]).alias("if_accepted"))
+    gain = F.round((F.log("if_accepted") - F.log("if_rejected")) * UNIT).cast("long")
+    return save_table(spark, chances.select(F.col("shorter").alias("pair"), gain.alias("gain")), "url-gains")
 
 
 def best_threshold(scores: np.ndarray, accepted: np.ndarray, weights: np.ndarray) -> float:
@@ -123,21 +135,18 @@ def filter_urls(spark: SparkSession, pages: DataFrame, rules: list[Rule], id_col
     longest = lambda give: F.coalesce(*[F.when(r.fits(F.col("host"), F.col("path")), F.lit(give(r))) for r in ranked], F.lit(None).cast("string"))
     judged = (pages.select(F.col(id_col).alias("id"), F.coalesce(F.col(url_col), F.lit("")).alias("url"), host.alias("host"), path.alias("path"))
               .withColumn("rule", longest(lambda r: r.host + r.path)).withColumn("ruled", longest(lambda r: r.verdict)))
+    judged = save_table(spark, judged.withColumn("row", F.monotonically_increasing_id()), "judged-urls")
 
-    labelled = judged.where("ruled IS NOT NULL").select("url", (F.col("ruled") == "allow").cast("int").alias("accepted"))
+    accepted = (F.col("ruled") == "allow").cast("int")
     held_out = F.pmod(F.crc32(F.col("url").cast("binary")), F.lit(HELD_OUT)) == 0
-    found = (labelled.where(~held_out).mapInArrow(_count, "slot long, rejected long, accepted long")
-             .groupBy("slot").agg(F.sum("rejected").alias("rejected"), F.sum("accepted").alias("accepted")).toPandas())
-    counts = np.zeros((2, SLOTS), np.float32)  # as large for any input
-    counts[:, found["slot"].to_numpy(np.int64)] = found[["rejected", "accepted"]].to_numpy().T
-
-    @F.pandas_udf("double")
-    def score(urls: pd.Series) -> pd.Series:
-        return pd.Series(score_urls(urls, counts))
+    gains = pair_gains(spark, judged.select("url", F.when(~held_out, accepted).alias("accepted")))
+    scores = (judged.select("row", "url").mapInArrow(_longest_pairs, "row long, pair long").join(few(gains), "pair")
+              .groupBy("row").agg((F.sum("gain") / F.count("*") / UNIT).alias("score")))
+    scored = save_table(spark, judged.join(scores, "row"), "scored-urls")
 
-    bins = (labelled.where(held_out).groupBy(F.round(score("url"), 3).alias("score"), "accepted")
+    bins = (scored.where(held_out & F.col("ruled").isNotNull()).groupBy(F.round("score", 3).alias("score"), accepted.alias("accepted"))
             .agg(F.count("*").alias("n")).toPandas())
     threshold = best_threshold(bins["score"].to_numpy(float), bins["accepted"].to_numpy(), bins["n"].to_numpy())
-    return judged.withColumn("score", score("url")).select(
+    return scored.select(
         "id", "host", "path", "rule",
         F.coalesce("ruled", F.when(F.col("score") >= threshold, "allow").otherwise("block")).alias("verdict"), "score")

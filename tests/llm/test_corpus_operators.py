@@ -3,6 +3,7 @@
 import os
 import random
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -149,6 +150,32 @@ def test_url_rules_and_models(spark):
     assert got[2][3] == "block" and got[3][3] == "allow" and [g[3] for g in got[-2:]] == ["allow", "block"]
 
 
+def test_url_scores_come_from_exact_counts(spark):
+    rng = random.Random(4)
+    # Made-up URLs with 1.3 million different runs of characters.
+    urls = [("".join(chr(rng.randrange(33, 127)) for _ in range(600)), i % 2) for i in range(600)] + [("new/" + "ab" * 9, None)]
+    gains = url_filter.pair_gains(spark, spark.createDataFrame(urls, "url string, accepted int"))
+    counts = [Counter(), Counter()]
+    for url, label in urls[:-1]:
+        raw = b"\xfe" * 5 + url.encode() + b"\xff"
+        for i in range(5, len(raw)):
+            for k in range(6):
+                counts[label].update([(raw[i - k:i], None), (raw[i - k:i], raw[i])])
+
+    def chance(count, pair):
+        value = 1 / 256
+        for k in range(6):
+            context = pair[5 - k:5]
+            value = (count[context, pair[5]] + url_filter.SMOOTHING * value) / (count[context, None] + url_filter.SMOOTHING)
+        return value
+
+    found = gains.toPandas()
+    assert found["pair"].is_unique and len(found) > 300_000
+    for pair, gain in found.sample(3000, random_state=1).itertuples(index=False):
+        raw = pair.to_bytes(6)
+        assert gain / url_filter.UNIT == pytest.approx(np.log(chance(counts[1], raw) / chance(counts[0], raw)), abs=1e-6)
+
+
 def test_benchmark_items_are_found_despite_edits(spark):
     rng = random.Random(8)
     items = [sentence(rng, 25) for _ in range(20)]
