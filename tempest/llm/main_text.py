@@ -7,6 +7,7 @@ children's densities have the largest sum holds the article.
 
 from __future__ import annotations
 
+import heapq
 import html
 import math
 import re
@@ -20,7 +21,7 @@ from tempest.llm.tables import prepare_workers
 
 
 #: Elements that never hold a page's own text.
-DROPPED = frozenset("script style noscript template svg math nav header footer aside form button select textarea "
+DROPPED = frozenset("script style noscript template svg math nav header footer aside button select textarea "
                     "iframe object canvas audio video dialog menu head title".split())
 #: Elements whose content is not markup up to their end tag.
 RAW = frozenset("script style textarea title noscript iframe".split())
@@ -29,11 +30,13 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-#: Words in a class, id or role that mark what surrounds an article.
+#: Words in a class, id or role that mark what surrounds an article, or a wrapper around both.
 ASIDE_WORDS = frozenset("ad ads advert advertisement sponsor sponsored promo banner sidebar comment comments disqus reply replies "
                         "cookie cookies consent notice gdpr popup modal nav navigation navbar menu breadcrumb breadcrumbs header "
                         "footer masthead share sharing social related recommended newsletter subscribe signup login widget pager "
                         "pagination complementary contentinfo alert".split())
+#: A marked block holds the main text if its longest paragraph is this many times as long as any outside.
+LONGER = 4
 #: A start tag of these ends an open element of the same group.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
@@ -41,7 +44,7 @@ CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr"
 BARRIERS = frozenset("ul ol dl table div article section main body blockquote".split())
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORDS = re.compile(r"[a-z]+")
 
 
@@ -50,6 +53,8 @@ class Node:
     tag: str
     parent: Node | None = None
     dropped: bool = False
+    #: Named like what surrounds an article, or a form.
+    marked: bool = False
     #: Text pieces and blocks in page order.
     content: list = field(default_factory=list)
     chars: int = 0
@@ -57,6 +62,10 @@ class Node:
     tags: int = 0
     link_tags: int = 0
     density: float = 0.0
+    #: Characters of the paragraphs inside and of the longest, without links and headings, and whether an article holds any.
+    held: int = 0
+    longest: int = 0
+    has_article: bool = False
 
     def blocks(self) -> list[Node]:
         return [c for c in self.content if isinstance(c, Node)]
@@ -105,9 +114,10 @@ def parse(page: str) -> Node:
             up = up.parent
         if up.parent and up.tag in ends:
             node = up.parent
-        names = " ".join(a or b or c for a, b, c in _NAMES.findall(match[3])).lower() if match[3] else ""
-        dropped = node.dropped or tag in DROPPED or (tag not in ("article", "main") and not ASIDE_WORDS.isdisjoint(_WORDS.findall(names)))
-        child = Node(tag, node, dropped)
+        # The id of a heading or section names its topic.
+        names = " ".join(a or b or c for name, a, b, c in _NAMES.findall(match[3])
+                         if name.lower() != "id" or tag != "section" and tag not in HEADINGS).lower() if match[3] else ""
+        child = Node(tag, node, node.dropped or tag in DROPPED, tag == "form" or not ASIDE_WORDS.isdisjoint(_WORDS.findall(names)))
         node.content.append(child)
         if tag in RAW:
             end = re.compile(rf"</{tag}", re.I).search(page, at)
@@ -118,6 +128,50 @@ def parse(page: str) -> Node:
     return root
 
 
+def drop_marked(root: Node) -> None:
+    """Drop the marked blocks, but for those around the main text.
+
+    A marked block stays if it holds an article and no article has text
+    outside marked blocks, or if it holds most of the text and far longer
+    paragraphs than there are outside; beside an article it never does. Blocks with the most text come first;
+    what is marked inside one that stays is judged in turn.
+    """
+    order, queue = [], [root]
+    while queue:
+        node = queue.pop()
+        order.append(node)
+        queue += [b for b in node.blocks() if not b.dropped]
+    own = lambda n: 0 if n.tag in HEADINGS else n.chars - n.link_chars
+    is_article = lambda n: n.tag in ("article", "main") and not n.marked
+    for node in reversed(order):
+        inside = [b for b in node.blocks() if not b.dropped]
+        node.held = own(node) + sum(b.held for b in inside)
+        node.longest = max([own(node), *(b.longest for b in inside)])
+        node.has_article = is_article(node) and node.held > 0 or any(b.has_article for b in inside)
+
+    held = longest = seen = 0
+    in_article = False
+    marked, queue = [], [(root, False)]
+    while True:
+        while queue:
+            node, inside = queue.pop()
+            inside = inside or is_article(node)
+            held, longest = held + own(node), max(longest, own(node))
+            in_article = in_article or inside and own(node) > 0
+            for b in node.blocks():
+                if b.marked and not b.dropped and b.tag not in ("article", "main"):
+                    b.dropped, seen = True, seen + 1
+                    heapq.heappush(marked, (not b.has_article, -b.held, seen, b, inside))
+                elif not b.dropped:
+                    queue.append((b, inside))
+        if not marked:
+            return
+        *_, node, inside = heapq.heappop(marked)
+        if not in_article and node.has_article or (inside or not in_article) and node.held > held and node.longest >= LONGER * longest:
+            node.dropped = False
+            queue.append((node, inside))
+
+
 def measure(root: Node) -> list[Node]:
     """Sum characters and tags over every subtree, set densities, and return the kept blocks, parents first."""
     order, queue = [], [root]
@@ -180,7 +234,9 @@ def main_text(page: str) -> str:
         if line:
             lines.append(line)
 
-    for node in select(parse(page)):
+    root = parse(page)
+    drop_marked(root)
+    for node in select(root):
         queue: list[Node | str | None] = [node]
         while queue:
             part = queue.pop()

@@ -200,6 +200,13 @@ def test_benchmark_items_are_found_despite_edits(spark):
      "<div class='reader-comments'><p>A comment that is longer than any paragraph of the page itself.</p></div>",
      "Head\nA long first paragraph of text here.\nAnd a second one that is as long."),
     ("<article><p>cut off in the mid", "cut off in the mid"),
+    ("<div class='content-with-sidebar'><article><p>The text of the page.</p></article><div class='sidebar'><p>Other pages.</p></div></div>",
+     "The text of the page."),
+    ("<form><h1>Title</h1><p>All of this page stands in a form.</p><div class='ad'><p>Buy this.</p></div></form>", "Title\nAll of this page stands in a form."),
+    ("<article><p>First.</p><h2 id='related-work'>Related work</h2><section id='social-history'><p>Second.</p></section>"
+     "<form><p>Your name</p></form></article>", "First.\nRelated work\nSecond."),
+    ("<div class='ad'><p>An advertisement far longer than the text of this page.</p></div><article><h1>Title</h1><p>Short.</p></article>", "Title\nShort."),
+    ("<div><p>A short text of the page.</p></div><div id='comments'>" + "<p>One of many comments on it.</p>" * 30 + "</div>", "A short text of the page."),
 ])
 def test_main_text(page, text):
     assert main_text(page) == text
