@@ -18,6 +18,9 @@ from tempest.llm.source_mix import mix_sources, repeat_documents
 from tempest.llm.tables import few, save_table
 from tempest.llm.toxicity import learn, score_toxicity
 
+#: Column that tells rows apart within a stage.
+ROW = "_row"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a classifier learnt from the folder's labels doesn't reject."""
@@ -26,20 +29,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group that is at least 80% alike."""
-    extra = near_duplicates(spark, docs, percent=80).where("id != component_id").select(F.col("id").alias("doc_id"))
-    return _without(spark, docs, extra)
+    """The document with the smallest id of each group that is at least 80% alike; a null id comes last."""
+    rows = _numbered(spark, docs)
+    groups = near_duplicates(spark, rows, id_col=ROW, percent=80).select(F.col("id").alias(ROW), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW]
+    kept = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(first.alias(ROW)).select(ROW)
+    return rows.join(few(save_table(spark, kept, "kept")), ROW, "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a benchmark item in their text."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return _without(spark, docs, find_benchmark_overlaps(spark, docs, benchmark).select(F.col("id").alias("doc_id")).distinct())
+    rows = _numbered(spark, docs)
+    leaks = find_benchmark_overlaps(spark, rows, benchmark, id_col=ROW).select(F.col("id").alias(ROW)).distinct()
+    return rows.join(few(save_table(spark, leaks, "leaks")), ROW, "left_anti").select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents as often as the mix of sources takes them."""
-    return repeat_documents(docs, mix_sources(spark, docs, source_weights))
+    rows = _numbered(spark, docs)
+    mixed = mix_sources(spark, rows, source_weights, row_col=ROW)
+    return repeat_documents(rows, mixed.withColumn("id", F.col(ROW)), id_col=ROW).select(*docs.columns)
 
 
 def deal_to_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +66,9 @@ STAGES = [
 ]
 
 
-def _without(spark: SparkSession, docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(few(save_table(spark, ids, "dropped")), "doc_id", "left_anti").select(*docs.columns)
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` written with a number for each row, since ids may be null or repeat."""
+    return save_table(spark, docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ def water_fill(sizes: Sequence[int], weights: Sequence[float], total: float, max
 
 def mix_sources(spark: SparkSession, docs: DataFrame, weigh: Callable[[list[str | None]], Sequence[float]],
                 share: float = 1.5, max_epochs: int = 2, seed: int = 7, id_col: str = "doc_id",
-                source_col: str = "source", text_col: str = "text") -> DataFrame:
+                source_col: str = "source", text_col: str = "text", row_col: str | None = None) -> DataFrame:
     """One row per document: id, source, size, source_size, target, taken.
 
     ``weigh`` gets the sources in code point order, a null source last, and
@@ -50,11 +50,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, weigh: Callable[[list[str
     more if the seeded order reaches it; the last document reached may be
     taken in part. The driver sees one row per source. A null text has no
     words and nothing is taken of it; an empty table gives an empty result.
+    ``row_col`` names a column that tells rows apart where ids don't; it is
+    returned too. Rows with a null id are drawn by their text.
     """
+    rows = [row_col] if row_col else []
     sized = save_table(spark, docs.select(
+        *rows,
         F.col(id_col).alias("id"), F.col(source_col).alias("source"),
         F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64(F.col(id_col), F.lit(seed)).alias("draw")).withColumn("cell", F.shiftrightunsigned("draw", 52)), "sized")
+        F.xxhash64(F.when(F.col(id_col).isNull(), F.xxhash64(text_col)).otherwise(F.col(id_col)), F.lit(seed)).alias("draw")).withColumn("cell", F.shiftrightunsigned("draw", 52)), "sized")
 
     totals = sorted(((r["source"], r["size"]) for r in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()),
                     key=lambda r: (r[0] is None, r[0] or ""))
@@ -67,7 +71,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, weigh: Callable[[list[str
     cells = (sized.groupBy("source", "cell").agg(F.sum("size").alias("words"))
              .select("source", "cell", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("earlier")))
     same = lambda a, b, *names: [a[n].eqNullSafe(b[n]) for n in names]
-    inside = (Window.partitionBy("source", "cell").orderBy("draw", "id", "size")
+    inside = (Window.partitionBy("source", "cell").orderBy("draw", "id", "size", *rows)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ordered = sized.withColumn("inside", F.sum("size").over(inside) - F.col("size"))
     placed = (ordered.join(cells, same(ordered, cells, "source", "cell")).drop(cells["source"], cells["cell"]))
@@ -75,7 +79,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, weigh: Callable[[list[str
     goal = F.round("target").cast("long")
     whole = F.when(F.col("source_size") > 0, F.floor(goal / F.col("source_size"))).otherwise(0)
     rest = goal - whole * F.col("source_size") - F.col("earlier") - F.col("inside")
-    return placed.select("id", "source", "size", "source_size", "target",
+    return placed.select(*rows, "id", "source", "size", "source_size", "target",
                          (whole * F.col("size") + F.greatest(F.lit(0), F.least("size", rest))).cast("long").alias("taken"))
 
 

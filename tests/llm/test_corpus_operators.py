@@ -8,6 +8,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tempest.llm import (benchmark_overlap, fingerprints, near_duplicates, sharding, source_mix, token_counts, token_files,
@@ -244,3 +245,19 @@ def test_pipeline_over_odd_rows(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "odd", "documents.parquet"))
     kept = corpus_pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
     assert kept.count() > 0 and kept.select("doc_id").subtract(docs.select("doc_id")).count() == 0
+
+
+def test_stages_tell_rows_apart_without_ids(spark, tmp_path):
+    import corpus_pipeline
+
+    rng = random.Random(12)
+    item, copied, shared = (sentence(rng) for _ in range(3))
+    texts = [(None, copied)] * 3 + [(5, shared)] * 3 + [(None, item + " " + sentence(rng))] + [(i % 2 or None, sentence(rng)) for i in range(12)]
+    docs = spark.createDataFrame([(i, t, "web") for i, t in texts], "doc_id long, text string, source string")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    single = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert sorted(r["text"] for r in single.collect()) == sorted({t for _, t in texts})
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, single, str(tmp_path))
+    assert clean.count() == 14 and clean.where(F.col("text").startswith(item)).isEmpty()
+    mixed = corpus_pipeline.mix_to_weights(spark, clean, str(tmp_path))
+    assert mixed.columns == docs.columns and 20 <= mixed.count() <= 22 and mixed.groupBy("text").count().agg(F.max("count")).first()[0] == 2
