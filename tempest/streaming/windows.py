@@ -10,26 +10,38 @@ log makes the output exactly-once across restarts.
 Spark's streaming watermark advances once per micro-batch and drops rows
 behind it before aggregation; the batch operators in
 ``tempest.operators.lateness`` apply the per-reading watermark instead.
+``start_window_counts`` drops nothing: it keeps readings whose window has
+closed in a table of their own.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tempest.operators.ingest import READING_COLUMNS, parse_feed
 from tempest.sources.feeds import stream_table
+from tempest.streaming.ingest import append_new
 
 
 def event_time_readings(spark: SparkSession, source: str, delay: str = "2 seconds",
-                        view: str | None = None, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Readings stream with event time ``rt`` and a watermark of ``delay``."""
+                        view: str | None = None, max_files_per_trigger: int | None = 1, copies: bool = False) -> DataFrame:
+    """Readings stream with event time ``rt`` and a watermark of ``delay``.
+
+    Finding copies of a message drops readings behind the watermark. With
+    ``copies`` all rows stay, for a writer that finds copies itself.
+    """
     feed = stream_table(spark, source, "sensor_feed", max_files_per_trigger)
     readings = parse_feed(feed).filter(F.col("reason").isNull()).select(*READING_COLUMNS)
     # One watermark per query: copies of a message share their event time,
     # so deduplication runs under the event-time watermark itself.
-    declared = readings.withWatermark("rt", delay).dropDuplicatesWithinWatermark(["msg_id"])
+    declared = readings.withWatermark("rt", delay)
+    if not copies:
+        declared = declared.dropDuplicatesWithinWatermark(["msg_id"])
     if view:
         declared.createOrReplaceTempView(view)
     return declared
@@ -63,6 +75,62 @@ def start_append(result: DataFrame, path: str, checkpoint: str, fmt: str = "parq
     return writer.start()
 
 
+def start_window_counts(spark: SparkSession, source: str, out_dir: str, checkpoint: str, size: str = "5 seconds",
+                        delay: str = "2 seconds", view: str = "event_time_readings", max_files_per_trigger: int | None = 1,
+                        available_now: bool = True) -> StreamingQuery:
+    """Count readings per sensor and window; write ``out_dir``/counts, /late and /readings.
+
+    A window is counted once, after the micro-batch in which the watermark
+    passes its end. Readings that come later go to ``late``, however late they
+    are. A replayed micro-batch replaces its own files.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        table = lambda name: os.path.join(out_dir, name)
+        batch = batch.persist()
+        append_new(batch, table("readings"), batch_id)
+        batch.unpersist()
+        schema = StructType([*batch.schema.fields, StructField("batch", LongType())])
+        readings = session.read.schema(schema).parquet(table("readings")).where(F.col("batch") <= batch_id)
+        new = readings.where(F.col("batch") == batch_id)
+
+        # The watermark before and after this micro-batch, in microseconds; it never goes back.
+        before = None
+        if batch_id:
+            before = (session.read.schema("passed bigint, batch bigint").parquet(table("watermark"))
+                      .where(F.col("batch") < batch_id).agg(F.max("passed")).first()[0])
+        reached = new.agg(F.unix_micros(F.max("rt") - F.expr(f"INTERVAL {delay}"))).first()[0]
+        after = max((t for t in (before, reached) if t is not None), default=None)
+
+        end = F.unix_micros(F.window("rt", size)["end"])
+        closed_before = F.lit(False) if before is None else F.col("_end") <= before
+        closed_now = F.lit(False) if after is None else F.col("_end") <= after
+        place = lambda name: os.path.join(table(name), f"batch={batch_id}")
+        new.withColumn("_end", end).where(closed_before).select(*READING_COLUMNS).write.mode("overwrite").parquet(place("late"))
+        if before is not None:
+            readings = readings.where(F.col("rt") >= F.timestamp_micros(F.lit(before)) - F.expr(f"INTERVAL {size}"))
+        closing = readings.withColumn("_end", end).where(closed_now & ~closed_before)
+        window_aggregate(closing.select(*READING_COLUMNS), ["id"], size).write.mode("overwrite").parquet(place("counts"))
+        session.createDataFrame([(after,)], "passed bigint").write.mode("overwrite").parquet(place("watermark"))
+
+    stream = event_time_readings(spark, source, delay, view, max_files_per_trigger, copies=True)
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
+def read_late(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Readings that came after their window had been counted."""
+    return spark.read.parquet(os.path.join(out_dir, "late")).select(*READING_COLUMNS)
+
+
+def read_window_counts(spark: SparkSession, out_dir: str, size: str = "5 seconds") -> DataFrame:
+    """The counts of closed windows, with late readings added to theirs."""
+    counts = spark.read.parquet(os.path.join(out_dir, "counts")).drop("batch")
+    late = window_aggregate(read_late(spark, out_dir), ["id"], size)
+    return counts.unionByName(late).groupBy("id", "window_start", "window_end").agg(F.sum("cnt").alias("cnt"))
+
+
 def group_counts(readings: DataFrame, key: str = "id") -> DataFrame:
     """Continuously updated count per key; run it in ``update`` mode."""
     return readings.groupBy(key).agg(F.count(F.lit(key)).alias("ct"))

@@ -28,3 +28,17 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
     for _ in range(2):
         append_new(rows(2, 3), path, 1)
     assert sorted(r.msg_id for r in spark.read.parquet(path).collect()) == [1, 2, 3]
+
+
+def test_late_readings_reach_their_window(spark, tmp_path):
+    from tempest.streaming import windows
+
+    source, out, checkpoint = (str(tmp_path / p) for p in ("source", "out", "checkpoint"))
+    # Made-up messages: the second sensor's clock is a day ahead, then the first reports a window again.
+    slices = [[(1, 0, "a,1000,1.0"), (2, 1, "b,87400,1.0")], [(3, 2, "a,1001,2.0"), (3, 2, "a,1001,2.0"), (1, 0, "a,1000,1.0")], [(4, 3, "b,200000,0.0")]]
+    for part in slices:
+        rows = [(m, datetime(2024, 1, 1, 0, 0, s), "file", payload) for m, s, payload in part]
+        spark.createDataFrame(rows, "msg_id bigint, received_at timestamp, channel string, payload string").coalesce(1).write.mode("append").parquet(source)
+        windows.start_window_counts(spark, source, out, checkpoint).awaitTermination()
+    assert [r["msg_id"] for r in windows.read_late(spark, out).collect()] == [3]
+    assert sorted((r["id"], r["cnt"]) for r in windows.read_window_counts(spark, out).collect()) == [("a", 2), ("b", 1)]
