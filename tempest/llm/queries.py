@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempest.llm import (benchmark_overlap, fingerprints, main_text, near_duplicates, sharding, source_mix, token_counts,
+from tempest.llm import (benchmark_overlap, fingerprints, license_scan, main_text, near_duplicates, sharding, source_mix, token_counts,
                          token_files, toxicity, url_filter)
 
 SHARDS = 8
@@ -94,3 +94,14 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the mix of sources takes."""
     mixed = source_mix.mix_sources(spark, _read(spark, data_dir, "documents"), source_weights, share=1.5, max_epochs=2)
     return mixed.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken")
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that every document names or quotes, and where it names them."""
+    found = license_scan.find_licenses(spark, _read(spark, data_dir, "documents"))
+    named = F.filter("spans", lambda s: s["template"] < len(license_scan.NAMES))
+    labels = lambda spans: F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: s["label"]))), ",")
+    starts = F.transform(named, lambda s: s["start"])
+    return found.select(F.col("id").alias("doc_id"), "n_words", F.size(named).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+                        F.array_max(starts).alias("last_word"), labels(named).alias("base_labels"), labels(F.col("spans")).alias("labels"),
+                        F.col("likeness").alias("score"))
