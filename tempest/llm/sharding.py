@@ -67,7 +67,7 @@ def shard_documents(spark: SparkSession, docs: DataFrame, shards: int = 8, id_co
     wanted = shards * RANGES_PER_SHARD
     cuts = draw_splitters(records, wanted)
     while True:
-        ranged = records.withColumn("range", range_index(cuts, F.col("key")))
+        ranged = save_table(spark, records.withColumn("range", range_index(cuts, F.col("key"))), "ranged")
         found = ranged.groupBy("range").agg(F.sum("size").alias("size"), F.count("*").alias("rows"),
                                             F.min("key").alias("low"), F.max("key").alias("high")).collect()
         fair = sum(r["size"] for r in found) / wanted

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -63,8 +64,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, weigh: Callable[[list[str
     totals = sorted(((r["source"], r["size"]) for r in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()),
                     key=lambda r: (r[0] is None, r[0] or ""))
     targets = water_fill([n for _, n in totals], weigh([s for s, _ in totals]), share * sum(n for _, n in totals), max_epochs)
-    goals = spark.createDataFrame([(s, n, t) for (s, n), t in zip(totals, targets, strict=True)],
-                                  "source string, source_size long, target double")
+    # From Arrow, Spark makes a table without starting further Python workers.
+    goals = spark.createDataFrame(pa.table({"source": pa.array([s for s, _ in totals], pa.string()),
+                                            "source_size": pa.array([n for _, n in totals], pa.int64()), "target": pa.array(targets, pa.float64())}))
 
     # Words before a document in its source's seeded order: those of earlier cells, then those in its own.
     earlier = Window.partitionBy("source").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
