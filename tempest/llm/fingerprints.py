@@ -4,8 +4,8 @@ Every paragraph is hashed to a wide vector, and a document's fingerprint is
 the sum of its paragraphs' vectors. So the order of paragraphs doesn't matter,
 and a paragraph is inserted or deleted by adding or subtracting its vector.
 The first eight lanes count modulo 2^64 and tell equal texts from others. The
-other 128 count modulo 2^16 and hold a signed sketch of the paragraph's word
-pairs, from which the likeness of two documents is read.
+other 128 count modulo 2^32, more than a text has words, and hold a signed sketch
+of the paragraph's word pairs, from which the likeness of two documents is read.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ class Fingerprint:
         """Share of word pairs in common, 0 to 1, estimated; 1 for equal fingerprints."""
         if np.array_equal(self.exact, other.exact):
             return 1.0
-        square = lambda lanes: float((lanes.view(np.int16).astype(np.float64) ** 2).sum())
+        square = lambda lanes: float((lanes.view(np.int32).astype(np.float64) ** 2).sum())
         both = square(self.sketch) + square(other.sketch)
         return min(1.0, max(0.0, 1 - square(self.sketch - other.sketch) / both)) if both else 0.0
 
@@ -53,7 +53,7 @@ def fingerprint(text: str, words: WordHashes) -> Fingerprint:
     """Fingerprint of a text whose paragraphs are its lines; an empty text has all lanes 0."""
     raw = text.encode("utf-8", "surrogatepass")
     if not raw:
-        return Fingerprint(np.zeros(EXACT_LANES, np.uint64), np.zeros(SKETCH_LANES, np.uint16))
+        return Fingerprint(np.zeros(EXACT_LANES, np.uint64), np.zeros(SKETCH_LANES, np.uint32))
     digests = b"".join(hashlib.blake2b(p).digest() for p in raw.split(b"\n"))
     exact = np.frombuffer(digests, np.uint64).reshape(-1, EXACT_LANES).sum(axis=0, dtype=np.uint64)
     tokens = (b"\n " + raw.replace(b"\n", b" \n ")).split(b" ")
@@ -62,7 +62,7 @@ def fingerprint(text: str, words: WordHashes) -> Fingerprint:
     pairs = (pairs ^ (pairs >> np.uint64(32))) * _STEP
     lane = (pairs >> np.uint64(56)).astype(np.int64)  # seven bits of lane, one of sign
     counts = np.bincount(lane, minlength=2 * SKETCH_LANES)
-    return Fingerprint(exact, (counts[0::2] - counts[1::2]).astype(np.int16).view(np.uint16))
+    return Fingerprint(exact, (counts[0::2] - counts[1::2]).astype(np.int32).view(np.uint32))
 
 
 def replace_second_half(text: str, following: str) -> str:
