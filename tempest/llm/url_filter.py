@@ -107,16 +107,27 @@ def pair_gains(spark: SparkSession, urls: DataFrame) -> DataFrame:
     return save_table(spark, chances.select(F.col("shorter").alias("pair"), gain.alias("gain")), "url-gains")
 
 
-def best_threshold(scores: np.ndarray, accepted: np.ndarray, weights: np.ndarray) -> float:
-    """The score that best parts accepted from rejected, both classes weighing alike; 0 if one is missing."""
-    good, bad = weights * (accepted == 1), weights * (accepted == 0)
-    if not good.sum() or not bad.sum():
+def even_threshold(scores: np.ndarray, accepted: np.ndarray, weights: np.ndarray) -> float:
+    """The score at which a URL is as likely to be accepted as not, both classes weighing alike; 0 if one is missing.
+
+    A logistic curve is fitted to all scores, so a few odd ones hardly move it.
+    """
+    totals = [weights[accepted == label].sum() for label in (0, 1)]
+    if not all(totals):
         return 0.0
-    order = np.argsort(scores, kind="stable")
-    right = np.concatenate([[0], np.cumsum(bad[order])]) / bad.sum() + 1 - np.concatenate([[0], np.cumsum(good[order])]) / good.sum()
-    at = int(np.argmax(right))
-    s = scores[order]
-    return float(s[0] if at == 0 else s[-1] + 1 if at == len(s) else (s[at - 1] + s[at]) / 2)
+    totals = np.array(totals, float)
+    share = weights / totals[accepted] / 2
+    centre, spread = share @ scores, max(np.sqrt(share @ (scores - share @ scores) ** 2), 1e-9)
+    rows = np.stack([(scores - centre) / spread, np.ones(len(scores))])
+    # Aims a little inside 0 and 1 keep the curve from growing steep without end where the classes don't overlap.
+    aims = np.where(accepted == 1, (totals[1] + 1) / (totals[1] + 2), 1 / (totals[0] + 2))
+    curve = np.zeros(2)
+    for _ in range(100):
+        chance = 1 / (1 + np.exp(-np.clip(curve @ rows, -30, 30)))
+        step = np.linalg.solve((rows * share * chance * (1 - chance)) @ rows.T + 1e-4 * np.eye(2), rows @ (share * (aims - chance)) - 1e-4 * curve)
+        curve += step / max(1.0, np.abs(step).max())
+    slope, offset = curve
+    return float(centre - spread * offset / slope) if slope > 1e-6 else 0.0
 
 
 def filter_urls(spark: SparkSession, pages: DataFrame, rules: list[Rule], id_col: str = "page_id",
@@ -146,7 +157,7 @@ def filter_urls(spark: SparkSession, pages: DataFrame, rules: list[Rule], id_col
 
     bins = (scored.where(held_out & F.col("ruled").isNotNull()).groupBy(F.round("score", 3).alias("score"), accepted.alias("accepted"))
             .agg(F.count("*").alias("n")).toPandas())
-    threshold = best_threshold(bins["score"].to_numpy(float), bins["accepted"].to_numpy(), bins["n"].to_numpy())
+    threshold = even_threshold(bins["score"].to_numpy(float), bins["accepted"].to_numpy(), bins["n"].to_numpy())
     return scored.select(
         "id", "host", "path", "rule",
         F.coalesce("ruled", F.when(F.col("score") >= threshold, "allow").otherwise("block")).alias("verdict"), "score")
