@@ -2,7 +2,8 @@
 
 A block's density is its characters for each tag, weighed by how much of it is
 link text. The blocks inside a page's article are dense, so the element whose
-children's densities have the largest sum holds the article.
+children's densities have the largest sum holds the main text. The least density
+on its way up the page is the threshold for other blocks and articles.
 """
 
 from __future__ import annotations
@@ -20,28 +21,36 @@ from pyspark.sql import functions as F
 from tempest.llm.tables import prepare_workers
 
 
-#: Elements that never hold a page's own text.
-DROPPED = frozenset("script style noscript template svg math nav header footer aside button select textarea "
-                    "iframe object canvas audio video dialog menu head title".split())
+#: Elements without text of the page that may stand inside a sentence.
+SILENT = frozenset("script style noscript template svg button select textarea iframe object canvas audio video annotation annotation-xml".split())
+#: Elements that never hold a page's own text; an article's own header does.
+DROPPED = SILENT | frozenset("nav header footer aside dialog menu head title".split())
 #: Elements whose content is not markup up to their end tag.
 RAW = frozenset("script style textarea title noscript iframe".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that stand inside a block's text.
-INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
-                   "span strike strong sub sup time tt u var wbr".split())
+INLINE = frozenset("a abbr area b base bdi bdo big br cite code data del dfn em embed font i img input ins kbd label link mark meta "
+                   "param picture q s samp small source span strike strong sub sup time track tt u var wbr "
+                   "math menclose mfrac mi mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable "
+                   "mtd mtext mtr munder munderover semantics".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+ARTICLES = frozenset(["article", "main"])
 #: Words in a class, id or role that mark what surrounds an article, or a wrapper around both.
 ASIDE_WORDS = frozenset("ad ads advert advertisement sponsor sponsored promo banner sidebar comment comments disqus reply replies "
                         "cookie cookies consent notice gdpr popup modal nav navigation navbar menu breadcrumb breadcrumbs header "
                         "footer masthead share sharing social related recommended newsletter subscribe signup login widget pager "
                         "pagination complementary contentinfo alert".split())
+#: Those that may as well say what a paragraph is about.
+TOPIC_WORDS = frozenset("alert banner header menu related reply share social".split())
+#: Class names of an article that is a reader's comment or an advert.
+FOREIGN_ARTICLES = frozenset("comment reply ad advert advertisement sponsored promo".split())
 #: A marked block holds the main text if its longest paragraph is this many times as long as any outside.
 LONGER = 4
 #: A start tag of these ends an open element of the same group.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
 #: An implied end never reaches out of these.
-BARRIERS = frozenset("ul ol dl table div article section main body blockquote".split())
+BARRIERS = SILENT | frozenset("ul ol dl table div article section main body blockquote".split())
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S)
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -55,6 +64,8 @@ class Node:
     dropped: bool = False
     #: Named like what surrounds an article, or a form.
     marked: bool = False
+    #: In an article, or one itself.
+    in_article: bool = False
     #: Text pieces and blocks in page order.
     content: list = field(default_factory=list)
     chars: int = 0
@@ -71,6 +82,26 @@ class Node:
         return [c for c in self.content if isinstance(c, Node)]
 
 
+def named_like_surroundings(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether class, id or role mark a block as something beside the main text.
+
+    The id of a heading names its topic, and so does that of a section unless it
+    holds marking words alone.
+    """
+    words = set()
+    for name, a, b, c in _NAMES.findall(attributes):
+        value = (a or b or c).lower()
+        found = set(_WORDS.findall(value))
+        if tag in ARTICLES:
+            found = FOREIGN_ARTICLES.intersection(value.split())
+        elif name.lower() == "id" and (tag in HEADINGS or tag == "section" and not found <= ASIDE_WORDS):
+            continue
+        words |= found & ASIDE_WORDS
+    if in_article and (tag == "p" or tag in HEADINGS):
+        words -= TOPIC_WORDS
+    return bool(words - {"header"} if in_article else words)
+
+
 def parse(page: str) -> Node:
     """The page's blocks as a tree; inline elements only count as tags of their block.
 
@@ -108,16 +139,15 @@ def parse(page: str) -> Node:
             if up.parent:
                 node = up.parent
             continue
-        ends = CLOSES.get(tag) or ({"p"} if tag not in VOID else set())
+        ends = CLOSES.get(tag) or ({"p"} if tag not in VOID | SILENT else set())
         up = node
         while up.parent and up.tag not in ends and up.tag not in BARRIERS:
             up = up.parent
         if up.parent and up.tag in ends:
             node = up.parent
-        # The id of a heading or section names its topic.
-        names = " ".join(a or b or c for name, a, b, c in _NAMES.findall(match[3])
-                         if name.lower() != "id" or tag != "section" and tag not in HEADINGS).lower() if match[3] else ""
-        child = Node(tag, node, node.dropped or tag in DROPPED, tag == "form" or not ASIDE_WORDS.isdisjoint(_WORDS.findall(names)))
+        dropped = node.dropped or tag in DROPPED and not (tag == "header" and node.in_article)
+        marked = tag == "form" or bool(match[3]) and named_like_surroundings(tag, match[3], node.in_article)
+        child = Node(tag, node, dropped, marked, node.in_article or tag in ARTICLES)
         node.content.append(child)
         if tag in RAW:
             end = re.compile(rf"</{tag}", re.I).search(page, at)
@@ -142,7 +172,7 @@ def drop_marked(root: Node) -> None:
         order.append(node)
         queue += [b for b in node.blocks() if not b.dropped]
     own = lambda n: 0 if n.tag in HEADINGS else n.chars - n.link_chars
-    is_article = lambda n: n.tag in ("article", "main") and not n.marked
+    is_article = lambda n: n.tag in ARTICLES and not n.marked
     for node in reversed(order):
         inside = [b for b in node.blocks() if not b.dropped]
         node.held = own(node) + sum(b.held for b in inside)
@@ -159,7 +189,7 @@ def drop_marked(root: Node) -> None:
             held, longest = held + own(node), max(longest, own(node))
             in_article = in_article or inside and own(node) > 0
             for b in node.blocks():
-                if b.marked and not b.dropped and b.tag not in ("article", "main"):
+                if b.marked and not b.dropped:
                     b.dropped, seen = True, seen + 1
                     heapq.heappush(marked, (not b.has_article, -b.held, seen, b, inside))
                 elif not b.dropped:
@@ -198,10 +228,10 @@ def measure(root: Node) -> list[Node]:
 def select(root: Node) -> list[Node]:
     """The blocks that hold the main text, in page order.
 
-    The block with the largest sum of child densities comes first, or the
+    The block with the largest sum of child densities comes first, with the
     article around it. The least density on its way up to the body is the
-    threshold: headings and dense blocks beside that way are kept, unless
-    their text is mostly links.
+    threshold: headings and dense blocks beside that way are kept, and articles
+    with a block that dense, unless their text is mostly links.
     """
     order = [n for n in measure(root) if n.chars]
     if not order:
@@ -211,16 +241,24 @@ def select(root: Node) -> list[Node]:
     path = [best]
     while path[-1].parent:
         path.append(path[-1].parent)
-    article = [n for n in path if n.tag in ("article", "main")]
-    if article:
-        return [article[-1]]
     threshold = min(n.density for n in path)
-    chosen, inside = {id(best)}, {id(n) for n in path}
+    peak = {}
+    for n in reversed(order):
+        peak[id(n)] = max([n.density, *(peak.get(id(b), 0.0) for b in n.blocks())])
+
+    around = [n for tag in ("main", "article") for n in path if n.tag == tag]
+    chosen, inside, covered = [], {id(n) for n in path}, set()
     for n in order:
-        if n.parent and id(n.parent) in inside and id(n) not in inside and id(n.parent) != id(best):
-            if (n.density >= threshold or n.tag in HEADINGS) and 2 * n.link_chars < n.chars:
-                chosen.add(id(n))
-    return [n for n in order if id(n) in chosen]
+        if id(n.parent) in covered:
+            covered.add(id(n))
+            continue
+        beside = id(n) not in inside and 2 * n.link_chars < n.chars
+        if (n is (around[-1] if around else best)
+                or beside and n.tag in ARTICLES and peak[id(n)] >= threshold
+                or beside and id(n.parent) in inside and not n.has_article and (n.density >= threshold or n.tag in HEADINGS)):
+            chosen.append(n)
+            covered.add(id(n))
+    return chosen
 
 
 def main_text(page: str) -> str:

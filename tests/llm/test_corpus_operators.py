@@ -139,6 +139,21 @@ def test_next_document_is_found_across_chunks(spark):
     assert [str(f) for f in after] == [r["fingerprint"] for r in rows[1:] + rows[:1]]
 
 
+def test_likeness_of_a_text_that_repeats_one_word():
+    words = ["again"] * 65_537
+    a = fingerprints.fingerprint(" ".join(words), WordHashes())
+    b = fingerprints.fingerprint(" ".join(words[100:] + [f"other{i}" for i in range(100)]), WordHashes())
+    assert a.likeness(b) > 0.99
+
+
+def test_one_odd_url_hardly_moves_the_threshold():
+    scores, accepted = np.array([-4.0, -3.5, -3.0] * 20 + [3.0, 3.5, 4.0] * 20), np.repeat([0, 1], 60)
+    usual = url_filter.even_threshold(scores, accepted, np.ones(120))
+    odd = url_filter.even_threshold(np.append(scores, -3.9), np.append(accepted, 1), np.ones(121))
+    assert abs(usual) < 0.1 and abs(odd) < 1
+    assert url_filter.even_threshold(scores[:60], accepted[:60], np.ones(60)) == 0
+
+
 def test_url_rules_and_models(spark):
     rules = [url_filter.Rule("allow", "org", "/"), url_filter.Rule("block", "bad.org", "/en/")]
     urls = [None, "no scheme", "http://A.bad.ORG/en/1?q", "http://notbad.org/en/1", "http://bad.org", "x://y.net/p#f"]
@@ -208,6 +223,16 @@ def test_benchmark_items_are_found_despite_edits(spark):
      "<form><p>Your name</p></form></article>", "First.\nRelated work\nSecond."),
     ("<div class='ad'><p>An advertisement far longer than the text of this page.</p></div><article><h1>Title</h1><p>Short.</p></article>", "Title\nShort."),
     ("<div><p>A short text of the page.</p></div><div id='comments'>" + "<p>One of many comments on it.</p>" * 30 + "</div>", "A short text of the page."),
+    ("<article><p>One of the first.</p><p>Two of the first article.</p><p>Three.</p></article>"
+     "<div><article><p>One of the second.</p><p>Two.</p><p>Three, and a bit more.</p></article></div><div><article><a href=x>Another page</a></article></div>",
+     "One of the first.\nTwo of the first article.\nThree.\nOne of the second.\nTwo.\nThree, and a bit more."),
+    ("<header><h1>Site</h1></header><article><header class='entry-header'><h1>Title</h1></header><p>Text.</p></article>", "Title\nText."),
+    ("<article><p class='share price'>Shares rose.</p><p class='alert'>Sirens were heard.</p><p class='ad'>Buy this.</p></article>",
+     "Shares rose.\nSirens were heard."),
+    ("<article><p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p></article>", "So x=2 holds."),
+    ("<article><p>Text.</p><section id='comments'><p>A reader's comment.</p></section><article class='comment'><p>Another.</p></article></article>", "Text."),
+    ("<article><p>One <script>f()</script>two <svg><path d='x'/></svg>three <picture><source src=a><img src=b></picture>four.</p></article>",
+     "One two three four."),
 ])
 def test_main_text(page, text):
     assert main_text(page) == text
