@@ -2,8 +2,9 @@
 
 If an item of m characters appears with at most k edits, at least
 m + 1 - (k + 1) * q of its q-grams appear unchanged, on diagonals no more than
-k apart. Matching q-grams are counted in overlapping bands of diagonals, and
-only regions that reach that number are aligned.
+k apart. Matching q-grams are counted in overlapping bands of diagonals. Regions
+that reach that number, and lack no more than k separate pieces of the item, are
+aligned.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from tempest.llm.tables import prepare_workers
 Q = 8
 #: Edits allowed for each character of an item.
 EDIT_RATE = 0.1
+#: Lengths of the pieces of an item that are looked up before it is aligned.
+PIECES = (5, 4, 3)
 #: Characters of benchmark text that are searched for at once; a larger benchmark takes several passes.
 BLOCK_CHARS = 8_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -37,13 +40,13 @@ def normalise(text: str) -> np.ndarray:
     return np.frombuffer(low.encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
-def qgrams(chars: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each run of Q characters."""
-    if len(chars) < Q:
+def qgrams(chars: np.ndarray, size: int = Q) -> np.ndarray:
+    """A 64-bit hash of each run of ``size`` characters."""
+    if len(chars) < size:
         return np.empty(0, np.uint64)
     h, width = chars.astype(np.uint64), 1
-    while width < Q:
-        shift = min(width, Q - width)
+    while width < size:
+        shift = min(width, size - width)
         h = (h[:-shift] * _STEP) ^ (h[shift:] + (h[:-shift] >> np.uint64(29)))
         width += shift
     return h * _STEP
@@ -54,6 +57,19 @@ def edit_budget(length: int) -> int:
     return max(0, min(int(length * EDIT_RATE), length // Q - 1))
 
 
+def lacks_too_much(item: np.ndarray, region: np.ndarray, budget: int) -> bool:
+    """Whether ``region`` lacks more than ``budget`` separate pieces of ``item``, each of which costs an edit.
+
+    Tells most items that only share a phrase with the region from those it
+    holds, at a small part of what aligning them takes.
+    """
+    for size in PIECES:
+        absent = ~np.isin(qgrams(item, size), qgrams(region, size))
+        if any(np.count_nonzero(absent[start::size]) > budget for start in range(size)):
+            return True
+    return False
+
+
 def align(item: np.ndarray, region: np.ndarray, budget: int) -> tuple[int, int, int] | None:
     """Fewest edits that turn ``item`` into a part of ``region``, and that part's bounds; None above the budget.
 
@@ -82,6 +98,10 @@ def align(item: np.ndarray, region: np.ndarray, budget: int) -> tuple[int, int,
     return (edits, start, int(ends[at])) if edits <= budget else None
 
 
+def _in_word(chars: np.ndarray, at: int) -> bool:
+    return 0 < at < len(chars) and chr(chars[at - 1]).isalnum() and chr(chars[at]).isalnum()
+
+
 @dataclass
 class Overlap:
     item: int
@@ -108,15 +128,26 @@ class BenchmarkIndex:
         self.grams = flat[order]
         self.present = np.zeros(2**_FILTER_BITS, bool)
         self.present[self._slot(self.grams)] = True
-        self.fewest = int(self.needed.min(initial=2**31))
+        self.fewest = int(self.needed[lengths >= Q].min(initial=2**31))
+        self.short = {size: np.flatnonzero(lengths == size) for size in range(1, Q) if (lengths == size).any()}
+        self.short_grams = {size: np.concatenate([qgrams(self.items[i], size) for i in of]) for size, of in self.short.items()}
 
     @staticmethod
     def _slot(grams: np.ndarray) -> np.ndarray:
         return (grams >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)
 
+    def _short_places(self, chars: np.ndarray) -> Iterator[Overlap]:
+        for size, items in self.short.items():
+            grams = qgrams(chars, size)
+            for at in np.flatnonzero(np.isin(grams, self.short_grams[size])).tolist():
+                if not _in_word(chars, at) and not _in_word(chars, at + size):
+                    for i in items[self.short_grams[size] == grams[at]].tolist():
+                        yield Overlap(i, at, at + size, 0)
+
     def search(self, text: str) -> Iterator[Overlap]:
-        """Each place where an item appears within its edit budget."""
+        """Each place where an item appears within its edit budget; one of fewer than Q characters as whole words, unchanged."""
         chars = normalise(text)
+        yield from self._short_places(chars)
         grams = qgrams(chars)
         hits = np.flatnonzero(self.present[self._slot(grams)])
         if len(hits) < self.fewest:
@@ -139,6 +170,8 @@ class BenchmarkIndex:
             high = min(len(chars), (b + 2) * (budget + 1) + len(pattern) + budget)
             if any(o.edits == 0 and low <= o.start and o.end <= high for o in found.get(i, [])):
                 continue
+            if lacks_too_much(pattern, chars[low:high], budget):
+                continue
             best = align(pattern, chars[low:high], budget)
             if best:
                 found.setdefault(i, []).append(Overlap(i, low + best[1], low + best[2], best[0]))
@@ -156,12 +189,13 @@ def find_benchmark_overlaps(spark: SparkSession, docs: DataFrame, benchmark: Dat
 
     ``start`` and ``end`` bound the place in the document's characters. Case
     and the kind of white space don't count. Documents without an item give no
-    row. Null or empty texts, and items of fewer than eight characters, match
-    nothing; a repeated document or item is found each time. The benchmark is
+    row. Items of fewer than eight characters are found as whole words, without
+    edits. Null or empty texts match nothing; a repeated document or item is
+    found each time. The benchmark is
     sent to the executors in blocks of bounded size.
     """
     prepare_workers(spark)
-    items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("text")).where(F.length("text") >= Q)
+    items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("text")).where(F.length("text") > 0)
     blocks = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     schema = "id long, item_id long, start long, end long, edits int"

@@ -205,8 +205,44 @@ def test_benchmark_items_are_found_despite_edits(spark):
         assert [p.item for p in places] == [k] and abs(places[0].start - len(before)) <= places[0].edits
     assert not list(index.search(sentence(rng, 500)))
     benchmark = spark.createDataFrame([(7, items[0]), (8, None), (9, "short")], "item_id long, text string")
-    found = benchmark_overlap.find_benchmark_overlaps(spark, corpus(spark, [None, "", items[0], "short"]), benchmark).collect()
-    assert [(r["id"], r["item_id"], r["start"], r["end"], r["edits"]) for r in found] == [(2, 7, 0, len(items[0]), 0)]
+    found = benchmark_overlap.find_benchmark_overlaps(spark, corpus(spark, [None, "", items[0], "shorts, a Short"]), benchmark).collect()
+    assert sorted((r["id"], r["item_id"], r["start"], r["end"], r["edits"]) for r in found) == [(2, 7, 0, len(items[0]), 0), (3, 9, 10, 15, 0)]
+
+
+def fewest_edits(item, text):
+    """Edits between ``item`` and the part of ``text`` most like it, by the plain table."""
+    row = [0] * (len(text) + 1)
+    for i, c in enumerate(item, 1):
+        before, row = row, [i]
+        for j, d in enumerate(text, 1):
+            row.append(min(before[j - 1] + (c != d), before[j] + 1, row[-1] + 1))
+    return min(row)
+
+
+def test_benchmark_search_equals_full_alignment():
+    rng = random.Random(10)
+    stem = "which of the following statements about the "
+    items = [stem + sentence(rng, 9) for _ in range(12)]
+    texts = []
+    for k in range(60):
+        item = list(items[k % 12])
+        for _ in range(rng.randrange(2 * benchmark_overlap.edit_budget(len(item)))):
+            item[rng.randrange(len(item))] = rng.choice(["", "x", "yz"])
+        texts.append(sentence(rng, 5) + " " + "".join(item) + " " + sentence(rng, 5))
+    index = benchmark_overlap.BenchmarkIndex(items)
+    want = [{i for i, item in enumerate(items) if fewest_edits(item, t) <= benchmark_overlap.edit_budget(len(item))} for t in texts]
+    assert [{o.item for o in index.search(t)} for t in texts] == want and 20 < sum(map(len, want)) < 60
+
+
+def test_items_that_share_a_phrase_are_rarely_aligned(monkeypatch):
+    rng = random.Random(11)
+    # Made-up words of random letters, so that unrelated texts share few pieces.
+    words = lambda n: " ".join("".join(rng.choices("aeiourstlnmdp", k=rng.randrange(2, 9))) for _ in range(n))
+    stem = words(16)
+    index = benchmark_overlap.BenchmarkIndex([stem + " " + words(30) for _ in range(300)])
+    aligned = []
+    monkeypatch.setattr(benchmark_overlap, "align", lambda *a: aligned.append(a))
+    assert not list(index.search(words(40) + " " + stem + " " + words(40))) and len(aligned) < 15
 
 
 @pytest.mark.parametrize(("page", "text"), [
