@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempest.llm.benchmark_overlap import find_benchmark_overlaps
+from tempest.llm.benchmark_overlap import Q, find_benchmark_overlaps
 from tempest.llm.near_duplicates import near_duplicates
 from tempest.llm.queries import SHARDS, source_weights
 from tempest.llm.sharding import shard_documents
@@ -38,8 +38,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a benchmark item in their text."""
-    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    """Documents without a benchmark item in their text; items of fewer than eight characters occur in any text and are no leak."""
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet").where(F.length("text") >= Q)
     rows = _numbered(spark, docs)
     leaks = find_benchmark_overlaps(spark, rows, benchmark, id_col=ROW).select(F.col("id").alias(ROW)).distinct()
     return rows.join(few(save_table(spark, leaks, "leaks")), ROW, "left_anti").select(*docs.columns)
