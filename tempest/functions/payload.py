@@ -17,10 +17,12 @@ WHITESPACE = " \t\r\n"
 # Reject reasons, in the order the checks are applied.
 REJECT_REASONS = ("empty", "bad_json", "too_few_fields", "bad_id", "bad_ts", "bad_temp")
 
-# An optionally signed base-10 integer. Unquoted JSON numbers lose an empty
-# fraction when they are read, so quoted and plain ones may have it too.
-INTEGER_PATTERN = r"^[+-]?[0-9]+([.]0*)?$"
-# A decimal number; the exponent is allowed for the same reason.
+# An optionally signed base-10 integer.
+INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# In JSON an empty fraction is allowed: unquoted numbers lose it when they are
+# read, and quoted ones read alike.
+JSON_INTEGER_PATTERN = r"^[+-]?[0-9]+([.]0*)?$"
+# A decimal number, with an exponent or without.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 # The largest epoch second that a timestamp holds, in either direction.
 MAX_EPOCH_SECOND = 2**63 // 1_000_000 - 1
@@ -32,6 +34,12 @@ def _trim(col: Column) -> Column:
     return F.btrim(col, F.lit(WHITESPACE))
 
 
+def json_member(doc: Column | str, path: str) -> Column:
+    """The trimmed text of a string or number in a variant; null for anything else."""
+    kind = F.schema_of_variant(F.try_variant_get(doc, path, "variant"))
+    return F.when(kind.rlike(JSON_SCALAR_PATTERN), _trim(F.try_variant_get(doc, path, "string")))
+
+
 def parse_payload_columns(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``reason``, ``id``, ``ts`` and ``temp`` parsed from ``payload``.
 
@@ -55,11 +63,7 @@ def parse_payload_columns(df: DataFrame, payload: str = "payload") -> DataFrame:
         F.when(is_json, F.try_parse_json(F.concat(F.lit("["), "__text", F.lit(',"end"]')))).alias("__doc"),
         F.when(~is_json, F.split("__text", ",", -1)).alias("__fields"))
 
-    def json_text(name: str) -> Column:
-        path = f"$[0].{name}"
-        member = F.try_variant_get("__doc", path, "variant")
-        kind = F.schema_of_variant(member)
-        return F.when(kind.rlike(JSON_SCALAR_PATTERN), _trim(F.try_variant_get("__doc", path, "string")))
+    json_text = lambda name: json_member("__doc", f"$[0].{name}")
 
     n_fields = F.size("__fields")
 
@@ -78,7 +82,7 @@ def parse_payload_columns(df: DataFrame, payload: str = "payload") -> DataFrame:
     raw_id, raw_ts, raw_temp = F.col("__id"), F.col("__ts"), F.col("__temp")
     ts_number = F.regexp_replace(raw_ts, r"[.]0*$", "").try_cast("bigint")
     ts_value = F.when(ts_number.between(-MAX_EPOCH_SECOND, MAX_EPOCH_SECOND), ts_number)
-    ts_ok = raw_ts.rlike(INTEGER_PATTERN) & ts_value.isNotNull()
+    ts_ok = F.when(F.col("__is_json"), raw_ts.rlike(JSON_INTEGER_PATTERN)).otherwise(raw_ts.rlike(INTEGER_PATTERN)) & ts_value.isNotNull()
     temp_value = raw_temp.try_cast("double")
     temp_ok = raw_temp.rlike(DECIMAL_PATTERN) & (F.abs(temp_value) < float("inf"))
     is_empty = F.col(payload).isNull() | (F.col("__text") == F.lit(""))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tempest.functions.payload import parse_payload_columns
+from tempest.functions.payload import json_member, parse_payload_columns
 from tempest.sources.feeds import spread_small_input
 
 READING_COLUMNS = ["msg_id", "received_at", "channel", "id", "ts", "temp", "rt"]
@@ -64,27 +64,30 @@ def outcomes(feed: DataFrame) -> DataFrame:
     return parsed.select("msg_id", "channel", F.coalesce("reason", F.lit("valid")).alias("outcome"))
 
 
-# A time written as a date string, as the second field of a line or the ts member of a JSON object.
+# A time written as a date string, alone or as the second field of a line.
 DATE_TIME = r"([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})"
 LINE_TIME = r"^([^,]*,[ \t\r\n]*)" + DATE_TIME + r"(?=[ \t\r\n]*(?:,|\z))"
-JSON_TIME = r'("ts"[ \t\r\n]*:[ \t\r\n]*"[ \t\r\n]*)' + DATE_TIME + r'(?=[ \t\r\n]*")'
 
 
 def recover(quarantined: DataFrame) -> DataFrame:
     """Repair quarantined messages and judge them again.
 
-    Keeps all columns, and adds the parsed fields and ``now``, the reason for
-    which a message is still invalid, null if it has become valid.
+    In a line without commas every semicolon is read as a comma, and a time
+    written YYYY-MM-DD HH:MM:SS becomes epoch seconds. Keeps all columns, and
+    adds the parsed fields and ``now``, the reason for which a message is still
+    invalid, null if it has become valid.
     """
     text = F.btrim(F.col("payload"), F.lit(" \t\r\n"))
-    is_json = text.startswith("{")
-    repaired = F.when(is_json | text.contains(","), text).otherwise(F.translate(text, ";", ","))
-    staged = quarantined.withColumn("repaired", repaired)
-    by_kind = lambda use: F.when(is_json, use(JSON_TIME)).otherwise(use(LINE_TIME))
-    written = by_kind(lambda pattern: F.regexp_extract("repaired", pattern, 2))
-    seconds = F.unix_seconds(F.try_to_timestamp(written, F.lit("yyyy-MM-dd HH:mm:ss"))).cast("string")
-    staged = staged.withColumn("repaired", F.when(seconds.isNull(), F.col("repaired")).otherwise(
-        by_kind(lambda pattern: F.regexp_replace(F.col("repaired"), F.lit(pattern), F.concat(F.lit("$1"), seconds)))))
+    seconds = lambda written: F.unix_seconds(F.try_to_timestamp(written, F.lit("yyyy-MM-dd HH:mm:ss"))).cast("string")
+    line = F.when(text.contains(","), text).otherwise(F.translate(text, ";", ","))
+    line_time = seconds(F.regexp_extract(line, LINE_TIME, 2))
+    line = F.when(line_time.isNull(), line).otherwise(F.regexp_replace(line, F.lit(LINE_TIME), F.concat(F.lit("$1"), line_time)))
+    # Only the time is at fault in such an object, so it is written anew from its members.
+    member = lambda name: json_member(F.try_parse_json(text), f"$.{name}")
+    json_time = seconds(F.regexp_extract(member("ts"), f"^{DATE_TIME}$", 1))
+    whole = F.to_json(F.struct(member("id").alias("id"), json_time.alias("ts"), member("temp").alias("temp")))
+    json = F.when((F.col("reason") == "bad_ts") & json_time.isNotNull(), whole).otherwise(text)
+    staged = quarantined.withColumn("repaired", F.when(text.startswith("{"), json).otherwise(line))
     parsed = parse_payload_columns(staged.withColumnRenamed("reason", "before"), "repaired")
     return (parsed.withColumnRenamed("reason", "now").withColumnRenamed("before", "reason")
             .withColumn("rt", F.timestamp_seconds("ts")).drop("repaired"))

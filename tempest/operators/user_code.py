@@ -68,8 +68,9 @@ def process_records(df: DataFrame, keys: list[str], order: list[str], time_col:
 
     Rows are hash-partitioned by key and sorted; each row is passed to
     ``on_record(ctx, row)``, where ``ctx.now`` is the row's time. Timers at or
-    before a row's time fire (``on_timer(ctx, at)``) before that row; the
-    rest fire when the key's rows end. State lives in ``ctx.state`` for the
+    before a row's time fire (``on_timer(ctx, at)``) before that row. Those
+    pending when the key's rows end fire then; timers that these set lie after
+    the end and never fire. State lives in ``ctx.state`` for the
     current key only, so memory does not grow with the number of keys.
     Outputs are ``(tag, *row)`` tuples matching ``schema``.
     """
@@ -79,13 +80,16 @@ def process_records(df: DataFrame, keys: list[str], order: list[str], time_col:
     names = schema.names if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema).names
 
     def fire_until(ctx: Context, limit) -> None:
-        while ctx.timers:
+        while ctx.timers and min(ctx.timers) <= limit:
             first = min(ctx.timers)
-            if limit is not None and first > limit:
-                return
             ctx.timers.discard(first)
             on_timer(ctx, first)
 
+    def fire_pending(ctx: Context) -> None:
+        pending, ctx.timers = sorted(ctx.timers), set()
+        for at in pending:
+            on_timer(ctx, at)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ctx = None
         for batch in batches:
@@ -93,7 +97,7 @@ def process_records(df: DataFrame, keys: list[str], order: list[str], time_col:
                 key = tuple(getattr(row, k) for k in keys)
                 if ctx is None or key != ctx.key:
                     if ctx is not None:
-                        fire_until(ctx, None)
+                        fire_pending(ctx)
                     pending = ctx.rows if ctx is not None else []
                     ctx = Context(key=key, rows=pending)
                 ctx.now = getattr(row, time_col)
@@ -103,7 +107,7 @@ def process_records(df: DataFrame, keys: list[str], order: list[str], time_col:
                 yield pd.DataFrame.from_records(ctx.rows, columns=names)
                 ctx.rows = []
         if ctx is not None:
-            fire_until(ctx, None)
+            fire_pending(ctx)
             if ctx.rows:
                 yield pd.DataFrame.from_records(ctx.rows, columns=names)
 

@@ -76,25 +76,34 @@ def sessions(df: DataFrame, keys: list[str], time_col: str, gap_s: int,
     Sessions are built in two levels so a hot key is not sorted in one task:
     first within (key, time chunk) with Spark's session windows, then the
     partial sessions - at most one per session per chunk - are merged along
-    each key where the gap to the previous partial session is at most
-    ``gap_s``.
+    each key where the gap to those before is at most ``gap_s``.
     """
-    gap = f"{gap_s} seconds"
-    combine = {"count": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
+    return merge_sessions(partial_sessions(df, keys, time_col, gap_s, partial_aggs, chunk_seconds), keys, gap_s, partial_aggs)
+
+
+def partial_sessions(df: DataFrame, keys: list[str], time_col: str, gap_s: int, partial_aggs: dict[str, tuple[str, Column]],
+                     chunk_seconds: float | None = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """Sessions within each key and time chunk: keys, first, last and the aggregates."""
     first_level = {"count": F.count, "sum": F.sum, "min": F.min, "max": F.max}
     chunked = df.withColumn("__chunk", chunk_column(df, keys, time_chunk(time_col, chunk_seconds)))
-    partial = chunked.groupBy(*keys, "__chunk", F.session_window(time_col, gap).alias("sw")).agg(
-        F.min(time_col).alias("__first"), F.max(time_col).alias("__last"),
+    partial = chunked.groupBy(*keys, "__chunk", F.session_window(time_col, f"{gap_s} seconds").alias("sw")).agg(
+        F.min(time_col).alias("first"), F.max(time_col).alias("last"),
         *[first_level[k](e).alias(n) for n, (k, e) in partial_aggs.items()])
-    w = Window.partitionBy(*keys).orderBy("__first")
-    prev_last = F.lag("__last").over(w)
+    return partial.drop("__chunk", "sw")
+
+
+def merge_sessions(partial: DataFrame, keys: list[str], gap_s: int, partial_aggs: dict[str, tuple[str, Column]]) -> DataFrame:
+    """Join the partial sessions of each key that no gap parts; they may overlap and come from different inputs."""
+    combine = {"count": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
+    w = Window.partitionBy(*keys).orderBy("first")
+    active_until = F.max("last").over(w.rowsBetween(Window.unboundedPreceding, -1))
     starts = partial.withColumn(
-        "__new", F.when(prev_last.isNull() | (F.col("__first") > prev_last + F.expr(f"INTERVAL {gap_s} SECONDS")), 1)
+        "__new", F.when(active_until.isNull() | (F.col("first") > active_until + F.expr(f"INTERVAL {gap_s} SECONDS")), 1)
         .otherwise(0))
     numbered = starts.withColumn("__sno", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     merged = numbered.groupBy(*keys, "__sno").agg(
-        F.min("__first").alias("session_start"),
-        (F.max("__last") + F.expr(f"INTERVAL {gap_s} SECONDS")).alias("session_end"),
+        F.min("first").alias("session_start"),
+        (F.max("last") + F.expr(f"INTERVAL {gap_s} SECONDS")).alias("session_end"),
         *[combine[k](F.col(n)).alias(n) for n, (k, _) in partial_aggs.items()])
     return merged.select(*keys, "session_start", "session_end", *partial_aggs.keys())
 

@@ -511,19 +511,3 @@ def process_function(spark: SparkSession, data_dir: str) -> DataFrame:
     r = load_readings(spark, data_dir).select("msg_id", "id", "received_at", "temp")
     return process_records(r, ["id"], ["received_at", "msg_id"], "received_at", _on_reading, _on_timer,
                            PROCESS_SCHEMA)
-
-
-def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings recovered from the quarantine by repairing separators and date-string times.
-
-    In a line without commas every semicolon is read as a comma, and a time
-    written YYYY-MM-DD HH:MM:SS becomes epoch seconds. What the ingest rules
-    then accept is written to a table of recovered readings; the other
-    messages are written to a table of what stays quarantined.
-    """
-    bad = ingest.quarantine(read_sensor_feed(spark, data_dir))
-    found = ingest.recover(bad)
-    recovered = found.where("now IS NULL").select(*ingest.READING_COLUMNS, "reason")
-    remaining = found.where("now IS NOT NULL").select(*ingest.QUARANTINE_COLUMNS)
-    paths = write_tables(spark, "quarantine_replay", {"recovered": recovered, "quarantine": remaining})
-    return read_back(spark, os.path.join(paths["recovered"], "batch=0"), recovered)

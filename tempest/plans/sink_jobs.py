@@ -15,17 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempest.functions.text import format_temp
-from tempest.operators import aggregates, alerts
+from tempest.operators import aggregates
 from tempest.plans.sensor_jobs import load_readings
+from tempest.plans.stream_jobs import feed_glob
 from tempest.session import new_work_dir
 from tempest.sinks import payloads
 from tempest.sinks.tables import read_back, upsert_batch
 from tempest.sinks.writers import CSV_OPTIONS, write_batch_files
 from tempest.sources.feeds import read_count_store, read_latest_temp
-from tempest.streaming.monitor import alert_messages
+from tempest.streaming.monitor import read_alerts, read_sensor_counts, start_monitor
 
 #: Batch of the rows that a target held before the first write.
 STORED = 0
+ONE_DAY = 86_400
 
 
 def _stored(spark: SparkSession, job: str, rows: DataFrame, table: str = "") -> str:
@@ -101,10 +103,17 @@ def count_store_upsert(spark: SparkSession, data_dir: str, folder: str | None =
 
 
 def monitor_counts_alerts(spark: SparkSession, data_dir: str, folder: str | None = None, batch_id: int = 1) -> DataFrame:
-    """Append no-drop alerts to the table ``alerts`` and upsert counts into ``count_store``; return the alerts."""
-    readings = load_readings(spark, data_dir, materialize=True)
+    """Append no-drop alerts to the table ``alerts`` and upsert counts into ``count_store``; return the alerts.
+
+    The streaming monitor finds both from each sensor's saved count and
+    deadline. The feed is taken to be complete, so no reading is held back.
+    """
+    work = new_work_dir(spark, "monitor_state")
+    state = os.path.join(work, "out")
+    start_monitor(spark, feed_glob(data_dir, "sensor_feed"), state, os.path.join(work, "checkpoint"), delay_s=-ONE_DAY,
+                  max_files_per_trigger=None).awaitTermination()
     folder = folder or _stored(spark, "monitor", read_count_store(spark, data_dir).select("id", "ct"), "count_store")
-    _upsert_counts(spark, data_dir, readings, os.path.join(folder, "count_store"), batch_id)
-    found = alert_messages(alerts.no_drop_alert(readings))
+    upsert_batch(spark, read_sensor_counts(spark, state), os.path.join(folder, "count_store"), batch_id, "id")
+    found = read_alerts(spark, state)
     write_batch_files(found, os.path.join(folder, "alerts"), batch_id, fmt="parquet")
     return read_back(spark, os.path.join(folder, "alerts"), found)

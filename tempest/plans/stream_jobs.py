@@ -32,6 +32,17 @@ def sensor_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     return stream_ingest.read_readings(spark, out)
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Readings recovered from the ingest job's quarantine by repairing separators and date-string times.
+
+    They move from the quarantine to the readings table. With a ``work_dir``
+    that has been replayed before, only what is left is tried again.
+    """
+    work_dir = work_dir or new_work_dir(spark, "quarantine_replay")
+    sensor_ingest(spark, data_dir, work_dir)
+    return stream_ingest.replay_quarantine(spark, os.path.join(work_dir, "out"))
+
+
 def _topic_word_counts(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame:
     """Run the streaming word count over the topic channel, or continue it; return the upserted table."""
     out, ckpt = os.path.join(work_dir, "out"), os.path.join(work_dir, "checkpoint")

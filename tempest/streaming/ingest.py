@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tempest.operators.ingest import QUARANTINE_COLUMNS, READING_COLUMNS, parse_feed
+from tempest.operators.ingest import QUARANTINE_COLUMNS, READING_COLUMNS, parse_feed, recover
 from tempest.operators.routing import HIGH_THRESHOLD
 from tempest.sources.feeds import stream_table
 
 COLUMN_TYPES = {"msg_id": "bigint", "received_at": "timestamp", "channel": "string", "payload": "string", "reason": "string",
-                "id": "string", "ts": "bigint", "temp": "double", "rt": "timestamp"}
+                "id": "string", "ts": "bigint", "temp": "double", "rt": "timestamp", "kind": "string", "at": "timestamp"}
+RECOVERED_COLUMNS = [*READING_COLUMNS, "reason"]
 HIGH_LOW_COLUMNS = ["msg_id", "received_at", "id", "ts", "temp"]
 
 
@@ -22,19 +23,20 @@ def _written(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     return spark.read.schema(f"{schema}, hour string, batch bigint").parquet(path)
 
 
-def append_new(rows: DataFrame, path: str, batch_id: int) -> None:
+def append_new(rows: DataFrame, path: str, batch_id: int, keys: tuple[str, ...] = ("msg_id",), time: str = "received_at") -> None:
     """Append a micro-batch to the table at ``path``, each message once however late it is read.
 
     Copies of a message share their arrival time, so only the arrival hours
-    that the batch touches are searched for messages written before. A
-    replayed batch replaces its own files and doesn't count as written before.
+    that the batch touches are searched for messages written before. Hours are
+    counted since 1970, whatever the session's time zone. A replayed batch
+    replaces its own files and doesn't count as written before.
     """
-    fresh = rows.distinct().withColumn("hour", F.date_format("received_at", "yyyyMMddHH"))
+    fresh = rows.distinct().withColumn("hour", F.floor(F.unix_micros(time) / F.lit(3_600_000_000)).cast("string"))
     if batch_id:
         hours = [r["hour"] for r in fresh.select("hour").distinct().collect()]
         before = (_written(rows.sparkSession, path, rows.columns)
-                  .where(F.col("hour").isin(hours) & (F.col("batch") != batch_id)).select("msg_id"))
-        fresh = fresh.join(before, "msg_id", "left_anti")
+                  .where(F.col("hour").isin(hours) & (F.col("batch") != batch_id)).select(*keys))
+        fresh = fresh.join(before, list(keys), "left_anti")
     fresh.write.mode("overwrite").partitionBy("hour").parquet(os.path.join(path, f"batch={batch_id}"))
 
 
@@ -79,9 +81,33 @@ def read_output(spark: SparkSession, out_dir: str, name: str, columns: list[str]
     return _written(spark, os.path.join(out_dir, name), columns).select(*columns)
 
 
-def read_readings(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_output(spark, out_dir, "readings", READING_COLUMNS)
+def read_readings(spark: SparkSession, out_dir: str, batch_id: int | None = None) -> DataFrame:
+    """All readings written, or those that one micro-batch added."""
+    written = _written(spark, os.path.join(out_dir, "readings"), READING_COLUMNS)
+    return (written if batch_id is None else written.where(F.col("batch") == batch_id)).select(*READING_COLUMNS)
+
+
+def read_recovered(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Readings that were in the quarantine once, with the reason for it."""
+    return read_output(spark, out_dir, "readings", RECOVERED_COLUMNS).where("reason IS NOT NULL")
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_output(spark, out_dir, "quarantine", QUARANTINE_COLUMNS)
+    """Invalid messages that no replay has recovered."""
+    return read_output(spark, out_dir, "quarantine", QUARANTINE_COLUMNS).join(read_recovered(spark, out_dir).select("msg_id"), "msg_id", "left_anti")
+
+
+def replay_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Repair quarantined messages and move those now valid to the readings table; return them.
+
+    They are written once, to the readings, with the reason for which they were
+    quarantined; by it the quarantine leaves them out. So a replay that fails
+    moves all of its messages or none, and the next one takes up what is left.
+    """
+    path = os.path.join(out_dir, "readings")
+    first = _written(spark, path, ["msg_id"]).agg(F.min("batch")).first()[0]
+    # Replays count down from -1, beside the numbers of the stream's micro-batches.
+    number = min(first or 0, 0) - 1
+    valid = recover(read_quarantine(spark, out_dir)).where("now IS NULL").select(*RECOVERED_COLUMNS)
+    append_new(valid, path, number)
+    return _written(spark, path, RECOVERED_COLUMNS).where(F.col("batch") == number).select(*RECOVERED_COLUMNS)

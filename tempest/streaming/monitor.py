@@ -69,7 +69,11 @@ def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     return alert_messages(read_table(spark, out_dir, "alerts", ALERTS).filter(~F.col("pending")))
 
 
+def read_sensor_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Readings of each sensor so far: id, ct."""
+    return read_newest(spark, out_dir, "sensors", SENSORS).select("id", "ct")
+
+
 def count_store_after(spark: SparkSession, out_dir: str, count_store: DataFrame) -> DataFrame:
     """count_store with each sensor's count upserted."""
-    counts = read_newest(spark, out_dir, "sensors", SENSORS).select("id", "ct")
-    return merge_by_key(count_store.select("id", "ct"), counts, "id", ["ct"])
+    return merge_by_key(count_store.select("id", "ct"), read_sensor_counts(spark, out_dir), "id", ["ct"])
