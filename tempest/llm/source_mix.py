@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tempest.llm.tables import few, save_table
+from tempest.llm.tables import few, free_name, save_table
 
 #: A run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -91,6 +91,7 @@ def repeat_documents(docs: DataFrame, mixed: DataFrame, id_col: str = "doc_id")
     A document without words has nothing to weigh and is kept once. Ids must be unique.
     """
     copies = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(1).cast("int")
-    times = mixed.select(F.col("id").alias("_id"), copies.alias("_copies")).where("_copies > 0")
-    return (docs.join(few(times), F.col(id_col).eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).select(*docs.columns))
+    key, count, copy = (free_name(docs, name) for name in ("_id", "_copies", "_copy"))
+    times = mixed.select(F.col("id").alias(key), copies.alias(count)).where(F.col(count) > 0)
+    return (docs.join(few(times), F.col(id_col).eqNullSafe(F.col(key)))
+            .withColumn(copy, F.explode(F.array_repeat(F.lit(0), F.col(count)))).select(*docs.columns))

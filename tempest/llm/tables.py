@@ -37,6 +37,14 @@ def save_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``df`` has a column of that name."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def few(ids: DataFrame) -> DataFrame:
     """A table of ids, marked for broadcast if its counted size allows it; else joins shuffle it."""
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids

@@ -308,6 +308,19 @@ def test_pipeline_over_odd_rows(spark):
     assert kept.count() > 0 and kept.select("doc_id").subtract(docs.select("doc_id")).count() == 0
 
 
+def test_stages_keep_columns_with_names_of_their_own(spark, tmp_path):
+    import corpus_pipeline
+
+    rng = random.Random(13)
+    rows = [(i, sentence(rng), "web", f"id{i}", f"row{i}", f"copies{i}", f"tox{i}") for i in range(10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _id string, _row string, _copies string, toxicity string")
+    spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([(1, sentence(rng))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns and {tuple(r) for r in kept.collect()} == set(rows)
+
+
 def test_stages_tell_rows_apart_without_ids(spark, tmp_path):
     import corpus_pipeline
 
