@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import unicodedata
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def java_split(text: Column, sep: str) -> Column:
@@ -59,3 +62,13 @@ def python_split(line: str | None, sep: str) -> list[str] | None:
     return parts
 
 
+def caseless(text: str) -> str:
+    """A form that two strings share if they differ in case or composed accents only (Unicode's canonical caseless matching)."""
+    return unicodedata.normalize("NFD", unicodedata.normalize("NFD", text).casefold())
+
+
+@F.pandas_udf(T.StringType())
+def caseless_form(texts: pd.Series) -> pd.Series:
+    """``caseless`` for a column without nulls; each different string of a batch is converted once."""
+    codes, different = pd.factorize(texts)
+    return pd.Series([caseless(t) for t in different], dtype=object).take(codes).reset_index(drop=True)

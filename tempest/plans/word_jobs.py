@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tempest.functions.text import caseless_form
 from tempest.operators import windows, words
-from tempest.session import computed_once
+from tempest.session import computed_once, ship_library
 from tempest.sources.feeds import read_word_feed
 
 WORD_WINDOW_APPLY_SCHEMA = ("word string, window_start timestamp, window_end timestamp, "
@@ -102,3 +103,22 @@ def top_words_by_window(spark: SparkSession, data_dir: str, k: int = 10) -> Data
                            F.col("cnt").alias("prev_cnt"))
     return (ranked.where(F.col("rank") <= k).join(before, ["window_start", "word"], "left")
             .select("window_start", "rank", "word", "cnt", F.coalesce("prev_cnt", F.lit(0)).alias("prev_cnt")))
+
+
+def word_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One entry per word, its spellings merged across case and Unicode form.
+
+    ``entry`` is the most frequent spelling, of equally frequent ones the first
+    in code point order. Tokens are split at white space first.
+    """
+    ship_library(spark)
+    spelling = F.explode(F.split("word", "[ \\t\\r\\n]+")).alias("spelling")
+    pieces = load_tokens(spark, data_dir).select("line_id", "received_at", spelling).where("spelling != ''")
+    by_line = pieces.groupBy("spelling", "line_id").agg(F.count("*").alias("n"), F.min("received_at").alias("at"))
+    by_line = computed_once(by_line.withColumn("word", caseless_form("spelling")))
+    spellings = by_line.groupBy("word", "spelling").agg(F.sum("n").alias("n"), F.min("at").alias("at"))
+    entries = spellings.groupBy("word").agg(
+        F.min_by("spelling", F.struct(-F.col("n"), "spelling")).alias("entry"), F.sum("n").alias("cnt"),
+        F.count("*").alias("spellings"), F.min("at").alias("first_seen"))
+    lines = by_line.select("word", "line_id").distinct().groupBy("word").agg(F.count("*").alias("lines"))
+    return entries.join(lines, "word").select("entry", "cnt", "spellings", "lines", "first_seen")

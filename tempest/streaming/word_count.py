@@ -43,3 +43,13 @@ def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     updates = spark.read.parquet(os.path.join(out_dir, "updates"))
     latest = updates.groupBy("word").agg(F.max(F.struct("batch", "cnt")).alias("last"))
     return latest.select("word", F.col("last.cnt").alias("cnt"))
+
+
+def saved_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The counts that the job holds in its saved state, also while it is stopped: word, cnt.
+
+    They are read from the state store in the checkpoint folder, not from the
+    table of updates, and show with which totals a restart goes on.
+    """
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select(F.col("key.word").alias("word"), F.col("value.count").alias("cnt"))

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from tempest.streaming import board, closed_sessions, silence, vocabulary
+from tempest.streaming import board, closed_sessions, history, silence, vocabulary, word_count
 
 BASE = datetime(2024, 5, 6, 6, 0, 0, tzinfo=timezone.utc)
 FEEDS = {"sensor": "msg_id bigint, received_at timestamp, channel string, payload string",
@@ -102,3 +102,34 @@ def test_words_are_new_once(spark, tmp_path):
     assert sorted(map(tuple, growth)) == [(0, 7, 4, 4, 4), (600, 4, 4, 2, 6), (1800, 1, 1, 0, 6)]
     first = vocabulary.read_first_seen(spark, out).select("word", "line_id", "pos").collect()
     assert sorted(map(tuple, first)) == [("", 2, 1), ("A", 4, 1), ("a", 1, 1), ("b", 1, 0), ("c", 3, 0), ("d", 5, 1)]
+
+
+def plain_history(messages):
+    values = {}
+    for _, _, text in messages:
+        name, ts, temp = text.split(",")
+        values[name, int(ts)] = float(temp)
+    found = []
+    for (name, ts), temp in sorted(values.items()):
+        if found and found[-1][0] == name:
+            if found[-1][1] == temp:
+                continue
+            found[-1][3] = ts
+        found.append([name, temp, ts, None])
+    return sorted(map(tuple, found))
+
+
+def test_late_readings_correct_the_history(spark, tmp_path):
+    # Around midnight (86400), with a value that holds over it until a late reading splits it.
+    times = [(10, 20), (20, 20), (30, 21), (15, 22), (86390, 21), (86410, 21), (86500, 23), (86400, 5), (86400, 21), (30, 20), (172900, 23), (-5, 20)]
+    messages = [(i, i, f"a,{ts},{temp}.0") for i, (ts, temp) in enumerate(times)] + [(50, 50, "A,15,20.0")]
+    parts = [messages[:3], messages[3:7], messages[7:8], messages[8:], [(99, 9999, None)]]
+    found = history.read_history(spark, follow(spark, tmp_path, history.start_history, parts))
+    rows = found.select("id", "temp", F.unix_timestamp("valid_from"), F.unix_timestamp("valid_to")).collect()
+    assert sorted(map(tuple, rows)) == plain_history(messages)
+
+
+def test_saved_state_holds_the_counts(spark, tmp_path):
+    start = lambda *args, delay_s: word_count.start_word_count(*args)
+    follow(spark, tmp_path, start, [[(1, 0, "b a a")], [(2, 5, "a c")]], feed="word")
+    assert sorted(map(tuple, word_count.saved_counts(spark, str(tmp_path / "checkpoint")).collect())) == [("a", 3), ("b", 1), ("c", 1)]

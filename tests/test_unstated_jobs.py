@@ -1,6 +1,9 @@
 """Jobs whose result SQL cannot state, checked against brute-force versions."""
 
 import math
+import re
+import unicodedata
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -169,3 +172,37 @@ def test_word_documents_are_written_as_json_and_resume(spark, small, tmp_path):
     bodies = spark.read.parquet(str(tmp_path / "index")).collect()
     assert {(b.doc_id, b.doc_id, json.loads(b.body)["sumCount"]) for b in bodies} == {tuple(r) for r in first}
     assert sorted(stream_jobs.word_count_to_index(spark, folder, str(tmp_path)).collect()) == sorted(first)
+
+
+def _plain_dictionary(lines):
+    """Entries from (line_id, received_at, word) tokens by plain dictionaries."""
+    words = {}
+    for line_id, at, token in lines:
+        for piece in re.split("[ \t\r\n]+", token):
+            if piece:
+                form = unicodedata.normalize("NFD", unicodedata.normalize("NFD", piece).casefold())
+                words.setdefault(form, []).append((piece, line_id, at))
+    found = []
+    for uses in words.values():
+        spellings = Counter(piece for piece, _, _ in uses)
+        entry = min(spellings, key=lambda s: (-spellings[s], s))
+        found.append((entry, len(uses), len(spellings), len({line for _, line, _ in uses}), min(at for _, _, at in uses)))
+    return sorted(found)
+
+
+def test_dictionary_merges_spellings(spark, tmp_path):
+    lines = ["Word WORD word", "stra\u00dfe STRASSE,x", "caf\u00e9 cafe\u0301 cafe", "word\tWord  \r\n", "", None]
+    rows = [(i, 100 - i, "file", line) for i, line in enumerate(lines)]
+    feed = spark.createDataFrame(rows, "line_id bigint, s bigint, channel string, line string")
+    feed.selectExpr("line_id", "timestamp_seconds(s) received_at", "channel", "line").write.parquet(str(tmp_path / "word_feed.parquet"))
+    found = word_jobs.word_dictionary(spark, str(tmp_path)).selectExpr("entry", "cnt", "spellings", "lines", "unix_seconds(first_seen)")
+    assert sorted(map(tuple, found.collect())) == [
+        ("STRASSE,x", 1, 1, 1, 99), ("Word", 5, 3, 2, 97), ("cafe", 1, 1, 1, 98), ("cafe\u0301", 2, 2, 1, 98), ("stra\u00dfe", 1, 1, 1, 99)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_dictionary_of_the_word_feed(spark, scale):
+    folder = data_dir(scale)
+    tokens = duckdb_over(folder).execute(oracles._with(oracles.TOKENS_CTE, "SELECT line_id, epoch_us(received_at), word FROM tokens")).fetchall()
+    found = word_jobs.word_dictionary(spark, folder).selectExpr("entry", "cnt", "spellings", "lines", "unix_micros(first_seen)")
+    assert sorted(map(tuple, found.collect())) == _plain_dictionary(tokens)
