@@ -66,16 +66,20 @@ def _plain(frame: pd.DataFrame) -> pd.DataFrame:
 
 
 def _scan(fold: Fold, acc: pd.DataFrame, bounds: np.ndarray) -> pd.DataFrame:
-    """Running accumulators within each group of rows, in steps that double their reach."""
-    acc = _plain(acc)
-    place = np.arange(len(acc)) - np.repeat(bounds[:-1], np.diff(bounds))
-    reach = 1
-    while reach <= place.max(initial=0):
-        at = np.flatnonzero(place >= reach)
-        joined = fold.combine(_plain(acc.iloc[at - reach]), _plain(acc.iloc[at]))
-        acc = _replace(acc, at, joined)
-        reach *= 2
-    return acc
+    """Running accumulators within each group of rows.
+
+    Neighbours are joined in pairs and the pairs are scanned in the same way,
+    so about two joins are made for each row, however long its group is.
+    """
+    acc, sizes = _plain(acc), np.diff(bounds)
+    if sizes.max(initial=0) < 2:
+        return acc
+    place = np.arange(len(acc)) - np.repeat(bounds[:-1], sizes)
+    second = np.flatnonzero(place % 2)
+    pairs = fold.combine(_plain(acc.iloc[second - 1]), _plain(acc.iloc[second]))
+    acc = _replace(acc, second, _scan(fold, pairs, np.append(0, np.cumsum(sizes // 2))))
+    after = np.flatnonzero((place % 2 == 0) & (place > 0))
+    return _replace(acc, after, fold.combine(_plain(acc.iloc[after - 1]), _plain(acc.iloc[after]))) if len(after) else acc
 
 
 def _replace(acc: pd.DataFrame, at: np.ndarray, new: pd.DataFrame) -> pd.DataFrame:
@@ -279,17 +283,24 @@ class Spread(Fold):
 class TopTwo(Fold):
     """The two highest values of a column, repeats included; the second is missing after one row."""
 
-    accumulator = "top array<double>"
+    accumulator = "first double, second double"
     result = "top array<double>"
 
     def __init__(self, column: str):
         self.column = column
 
     def lift(self, rows):
-        return pd.DataFrame({"top": pd.Series([[v] for v in rows[self.column]], dtype=object)})
+        return pd.DataFrame({"first": rows[self.column].astype(float), "second": np.nan})
 
     def combine(self, earlier, later):
-        return pd.DataFrame({"top": pd.Series([sorted([*a, *b], reverse=True)[:2] for a, b in zip(earlier["top"], later["top"])], dtype=object)})
+        a, b, c, d = (side[name].to_numpy(float) for side in (earlier, later) for name in ("first", "second"))
+        return pd.DataFrame({"first": np.maximum(a, c), "second": np.fmax(np.minimum(a, c), np.fmax(b, d))})
+
+    def finish(self, accumulators):
+        first, second = (accumulators[name].to_numpy(float) for name in ("first", "second"))
+        top = np.empty(len(first), object)
+        top[:] = [[a] if b != b else [a, b] for a, b in zip(first.tolist(), second.tolist())]
+        return pd.DataFrame({"top": top})
 
 
 def changelog(df: DataFrame, keys: list[str], order: list[str], fold: Fold) -> DataFrame:

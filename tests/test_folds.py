@@ -6,10 +6,12 @@ import random
 from collections import defaultdict
 from datetime import datetime, timedelta
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tempest.operators import folds
 from tempest.operators.folds import Fold, Smoothing, Spread, TopTwo, changelog, fold_groups, running_fold, step_through
 from tempest.plans import fold_jobs, sensor_jobs
 
@@ -127,3 +129,19 @@ def test_smoothed_job_takes_any_function(spark):
     own = fold_jobs.smoothed_temp(spark, SMALL, lambda value, row: row.temp if value is None else 0.9 * value + 0.1 * row.temp)
     both = own.select("msg_id", F.col("smoothed").alias("stepped")).join(fold_jobs.smoothed_temp(spark, SMALL), "msg_id")
     assert both.count() == own.count() and both.where("abs(smoothed - stepped) > 1e-9").isEmpty()
+
+
+def test_scan_joins_each_row_about_twice():
+    class Counting(folds.TopTwo):
+        joined = 0
+
+        def combine(self, earlier, later):
+            self.joined += len(earlier)
+            return super().combine(earlier, later)
+
+    values = np.random.default_rng(3).normal(size=1000)
+    fold, bounds = Counting("v"), np.array([0, 1, 700, 1000])
+    top = fold.finish(folds._scan(fold, fold.lift(pd.DataFrame({"v": values})), bounds))["top"]
+    expected = [sorted(values[start:i + 1], reverse=True)[:2] for start, end in zip(bounds, bounds[1:]) for i in range(start, end)]
+    assert top.tolist() == expected
+    assert fold.joined < 2000
