@@ -1,58 +1,26 @@
 """Follow-ups on a stream: a row for a sensor some time after each of its readings.
 
-The clock is the arrival time in whole milliseconds. Spark keeps the pending
-times as timers in its state store, so a stopped stream goes on with them. A
+The clock is the arrival time in whole milliseconds. Pending follow-ups lie in
+a table that each micro-batch takes over from the one before it, so a stopped
+stream goes on with them, and those that are due are found by one filter. A
 follow-up is written once the stream has seen a message that arrived ``delay``
 later; readings that come later still are passed on and followed up as well.
-
-Needs the ``protobuf`` package, which Spark's Python state processors use.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, StatefulProcessor, StatefulProcessorHandle, TimerValues
 
 from tempest.operators.ingest import parse_feed
-from tempest.session import ship_library
 from tempest.sources.feeds import stream_table
+from tempest.streaming.in_order import BEFORE_ALL, Turn
 from tempest.streaming.ingest import append_new
 
-#: Parts into which a sensor's timers are dealt, so that a busy sensor isn't one task.
-PARTS = 16
-ROWS = "kind string, id string, at_ms bigint, msg_id bigint"
 COLUMNS = "kind string, id string, at timestamp, msg_id bigint"
-STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-class FollowUps(StatefulProcessor):
-    """Passes readings on and sets a timer for each; timers of one sensor at the same millisecond are one."""
-
-    def __init__(self, after_ms: int):
-        self.after_ms = after_ms
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-
-    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
-        for batch in rows:
-            for at in batch["at_ms"].unique():
-                self.handle.registerTimer(int(at) + self.after_ms)
-            yield pd.DataFrame({"kind": "record", "id": key[0], "at_ms": batch["at_ms"], "msg_id": batch["msg_id"]})
-
-    def handleExpiredTimer(self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
-        at = expiredTimerInfo.getExpiryTimeInMs()
-        yield pd.DataFrame({"kind": ["timer"], "id": [key[0]], "at_ms": [at], "msg_id": pd.array([None], "Int64")})
-
-    def close(self) -> None:
-        pass
 
 
 def start_followups(spark: SparkSession, source: str, out_dir: str, checkpoint: str, after_ms: int = 2000, delay: str = "10 minutes",
@@ -60,28 +28,33 @@ def start_followups(spark: SparkSession, source: str, out_dir: str, checkpoint:
     """Follow up the valid readings of the feed files in ``source``; write ``out_dir``/records and /timers.
 
     A message that is delivered again, also after a stop, adds nothing.
+    Follow-ups of one sensor at the same millisecond are one.
     """
-    ship_library(spark)
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select("kind", "id", F.timestamp_millis("at_ms").alias("at"), "msg_id").persist()
-        append_new(batch.where("kind = 'record'"), os.path.join(out_dir, "records"), batch_id, time="at")
-        append_new(batch.where("kind = 'timer'"), os.path.join(out_dir, "timers"), batch_id, keys=("id", "at"), time="at")
+        turn = Turn(out_dir, batch_id, batch, BEFORE_ALL)
+        before = turn.before("progress", "until_us bigint").first()
+        batch = batch.persist()
+        newest = batch.agg(F.unix_micros(F.max("received_at") - F.expr(f"INTERVAL {delay}"))).first()[0]
+        until = max(before["until_us"] if before else BEFORE_ALL, BEFORE_ALL if newest is None else newest)
+
+        readings = batch.where("reason IS NULL").select(F.lit("record").alias("kind"), "id", "at", "msg_id")
+        append_new(readings, os.path.join(out_dir, "records"), batch_id, time="at")
+        set_now = readings.select("id", F.timestamp_millis(F.unix_millis("at") + after_ms).alias("at"))
+        pending = set_now.unionByName(turn.before("pending", "id string, at timestamp")).distinct().persist()
+        due = F.unix_micros("at") <= until
+        timers = pending.where(due).select(F.lit("timer").alias("kind"), "id", "at", F.lit(None).cast("bigint").alias("msg_id"))
+        append_new(timers, os.path.join(out_dir, "timers"), batch_id, keys=("id", "at"), time="at")
+        turn.save("pending", pending.where(~due))
+        pending.unpersist()
         batch.unpersist()
+        turn.save("progress", batch.sparkSession.range(1).select(F.lit(until).cast("long").alias("until_us")))
 
-    feed = stream_table(spark, source, "sensor_feed", max_files_per_trigger).withWatermark("received_at", delay)
-    # Computed from the watermark's column, the clock isn't one itself: Spark would drop late rows by it.
-    clock = F.floor(F.unix_micros("received_at") / F.lit(1000))
-    readings = parse_feed(feed).where("reason IS NULL").select("id", clock.alias("at_ms"), "msg_id", F.pmod(F.hash(clock), F.lit(PARTS)).alias("part"))
-    followed = readings.groupBy("id", "part").transformWithStateInPandas(FollowUps(after_ms), ROWS, "Append", "EventTime")
-    writer = followed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    parsed = parse_feed(stream_table(spark, source, "sensor_feed", max_files_per_trigger))
+    clock = F.timestamp_millis(F.unix_millis("received_at"))
+    writer = parsed.select("received_at", "reason", "id", clock.alias("at"), "msg_id").writeStream.foreachBatch(write)
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    usual = spark.conf.get(STORE)
-    spark.conf.set(STORE, ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(STORE, usual)
+    return writer.start()
 
 
 def read_followups(spark: SparkSession, out_dir: str) -> DataFrame:

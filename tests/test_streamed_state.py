@@ -29,6 +29,8 @@ def test_followups_survive_stops(spark, tmp_path):
     assert sorted((r["msg_id"], r["id"], after(r)) for r in rows if r["kind"] == "record") == [
         (1, "a", 0), (2, "a", 0), (3, "b", 1), (4, "b", 4000), (5, "a", 300)]
     assert sorted((r["id"], after(r)) for r in rows if r["kind"] == "timer") == [("a", 2), ("a", 302), ("b", 3), ("b", 4002)]
+    # Pending follow-ups are rows of a table, not one timer each in a state store.
+    assert not (tmp_path / "checkpoint" / "state").exists()
 
 
 @pytest.mark.parametrize("cut", [1, 3, 5])
