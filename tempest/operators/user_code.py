@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from heapq import heappop, heappush
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -49,16 +50,29 @@ class Context:
     state: dict = field(default_factory=dict)
     rows: list = field(default_factory=list)
     timers: set = field(default_factory=set)
+    #: The times of ``timers`` as a heap, with deleted ones still in it.
+    queue: list = field(default_factory=list)
 
     def output(self, tag: str, row: tuple) -> None:
         self.rows.append((tag, *row))
 
     def register_timer(self, at) -> None:
-        self.timers.add(at)
+        if at not in self.timers:
+            self.timers.add(at)
+            heappush(self.queue, at)
 
     def delete_timer(self, at) -> None:
         self.timers.discard(at)
 
+    def next_timer(self, limit) -> object | None:
+        """Take out the first timer at or before ``limit``; None if there is none."""
+        while self.queue and self.queue[0] <= limit:
+            first = heappop(self.queue)
+            if first in self.timers:
+                self.timers.discard(first)
+                return first
+        return None
+
 
 def process_records(df: DataFrame, keys: list[str], order: list[str], time_col: str,
                     on_record: Callable[[Context, object], None],
@@ -80,9 +94,7 @@ def process_records(df: DataFrame, keys: list[str], order: list[str], time_col:
     names = schema.names if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema).names
 
     def fire_until(ctx: Context, limit) -> None:
-        while ctx.timers and min(ctx.timers) <= limit:
-            first = min(ctx.timers)
-            ctx.timers.discard(first)
+        while (first := ctx.next_timer(limit)) is not None:
             on_timer(ctx, first)
 
     def fire_pending(ctx: Context) -> None:
