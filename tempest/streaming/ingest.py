@@ -31,13 +31,13 @@ def append_new(rows: DataFrame, path: str, batch_id: int, keys: tuple[str, ...]
     counted since 1970, whatever the session's time zone. A replayed batch
     replaces its own files and doesn't count as written before.
     """
-    fresh = rows.distinct().withColumn("hour", F.floor(F.unix_micros(time) / F.lit(3_600_000_000)).cast("string"))
+    fresh = rows.withColumn("hour", F.floor(F.unix_micros(time) / F.lit(3_600_000_000)).cast("string"))
     if batch_id:
         hours = [r["hour"] for r in fresh.select("hour").distinct().collect()]
         before = (_written(rows.sparkSession, path, rows.columns)
                   .where(F.col("hour").isin(hours) & (F.col("batch") != batch_id)).select(*keys))
         fresh = fresh.join(before, list(keys), "left_anti")
-    fresh.write.mode("overwrite").partitionBy("hour").parquet(os.path.join(path, f"batch={batch_id}"))
+    fresh.distinct().write.mode("overwrite").partitionBy("hour").parquet(os.path.join(path, f"batch={batch_id}"))
 
 
 def _start(parsed: DataFrame, write, checkpoint: str, available_now: bool) -> StreamingQuery:
