@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tempest.operators.ingest import QUARANTINE_COLUMNS, READING_COLUMNS, parse_feed, recover
+from tempest.operators.ingest import QUARANTINE_COLUMNS, READING_COLUMNS, parse_feed, parse_messages, recover
 from tempest.operators.routing import HIGH_THRESHOLD
 from tempest.sources.feeds import stream_table
 
@@ -27,21 +28,39 @@ def append_new(rows: DataFrame, path: str, batch_id: int, keys: tuple[str, ...]
     """Append a micro-batch to the table at ``path``, each message once however late it is read.
 
     Copies of a message share their arrival time, so only the arrival hours
-    that the batch touches are searched for messages written before. Hours are
-    counted since 1970, whatever the session's time zone. A replayed batch
-    replaces its own files and doesn't count as written before.
+    that the batch touches, between its first and last arrival, are searched
+    for messages written before. Hours are counted since 1970, whatever the
+    session's time zone. A replayed batch replaces its own files and doesn't
+    count as written before.
     """
     fresh = rows.withColumn("hour", F.floor(F.unix_micros(time) / F.lit(3_600_000_000)).cast("string"))
     if batch_id:
-        hours = [r["hour"] for r in fresh.select("hour").distinct().collect()]
+        spans = fresh.groupBy("hour").agg(F.min(time).alias("first"), F.max(time).alias("last"))
+        met = spans.agg(F.collect_list("hour").alias("hours"), F.min("first").alias("first"), F.max("last").alias("last")).first()
         before = (_written(rows.sparkSession, path, rows.columns)
-                  .where(F.col("hour").isin(hours) & (F.col("batch") != batch_id)).select(*keys))
-        fresh = fresh.join(before, list(keys), "left_anti")
+                  .where(F.col("hour").isin(met["hours"]) & (F.col("batch") != batch_id) & F.col(time).between(met["first"], met["last"])).select(*keys))
+        if not before.isEmpty():
+            fresh = fresh.join(before, list(keys), "left_anti")
     fresh.distinct().write.mode("overwrite").partitionBy("hour").parquet(os.path.join(path, f"batch={batch_id}"))
 
 
-def _start(parsed: DataFrame, write, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = parsed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+def follow_messages(spark: SparkSession, source: str, checkpoint: str, write: Callable[[DataFrame, int], None],
+                    max_files_per_trigger: int | None = 1, available_now: bool = True) -> StreamingQuery:
+    """Follow the feed files in ``source`` and call ``write`` with each micro-batch's parsed messages and its number.
+
+    Messages are dealt by their id before they are parsed: every core gets its
+    share however few files there are, and copies of a message meet without
+    another shuffle. They are parsed once for all that ``write`` does.
+    """
+    def parse_and_write(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_messages(batch.repartition("msg_id")).persist()
+        try:
+            write(parsed, batch_id)
+        finally:
+            parsed.unpersist()
+
+    writer = (stream_table(spark, source, "sensor_feed", max_files_per_trigger).writeStream
+              .foreachBatch(parse_and_write).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -54,12 +73,10 @@ def start_ingest(spark: SparkSession, source: str, out_dir: str, checkpoint: str
     both tables hold every message once.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         append_new(batch.filter(F.col("reason").isNull()).select(*READING_COLUMNS), os.path.join(out_dir, "readings"), batch_id)
         append_new(batch.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS), os.path.join(out_dir, "quarantine"), batch_id)
-        batch.unpersist()
 
-    return _start(parse_feed(stream_table(spark, source, "sensor_feed", max_files_per_trigger)), write, checkpoint, available_now)
+    return follow_messages(spark, source, checkpoint, write, max_files_per_trigger, available_now)
 
 
 def start_high_low(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
@@ -73,7 +90,10 @@ def start_high_low(spark: SparkSession, source: str, out_dir: str, checkpoint: s
         append_new(batch.filter(~hot), os.path.join(out_dir, "low"), batch_id)
         batch.unpersist()
 
-    return _start(parse_feed(stream_table(spark, source, "sensor_feed", max_files_per_trigger)), write, checkpoint, available_now)
+    parsed = parse_feed(stream_table(spark, source, "sensor_feed", max_files_per_trigger))
+    writer = parsed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
 
 
 def read_output(spark: SparkSession, out_dir: str, name: str, columns: list[str]) -> DataFrame:

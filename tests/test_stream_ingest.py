@@ -75,3 +75,16 @@ def test_replay_moves_messages_out_of_the_quarantine(spark, tmp_path):
     feed.where("msg_id < 3").coalesce(1).write.mode("append").parquet(source)
     start_ingest(spark, source, out, checkpoint).awaitTermination()
     assert read_readings(spark, out).count() == 3 and read_quarantine(spark, out).count() == 3
+
+
+def test_messages_are_dealt_by_id_before_they_are_parsed(spark, tmp_path):
+    from tempest.streaming import ingest
+
+    source, seen = str(tmp_path / "source"), []
+    # Made-up messages in one file, which one task would read and parse.
+    spark.createDataFrame([(i, BASE, "file", f"a,{i},1.0") for i in range(20)], FEED).coalesce(1).write.parquet(source)
+    write = lambda batch, number: seen.append((batch.count(), batch._jdf.queryExecution().analyzed().toString()))
+    ingest.follow_messages(spark, source, str(tmp_path / "checkpoint"), write).awaitTermination()
+    (count, plan), = seen
+    assert count == 20
+    assert plan.index("inline") < plan.index("RepartitionByExpression [msg_id")
