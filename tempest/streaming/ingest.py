@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tempest.operators.ingest import QUARANTINE_COLUMNS, READING_COLUMNS, parse_feed, parse_messages, recover
+from tempest.operators.ingest import QUARANTINE_COLUMNS, READING_COLUMNS, parse_messages, recover
 from tempest.operators.routing import HIGH_THRESHOLD
 from tempest.sources.feeds import stream_table
 
@@ -84,16 +84,12 @@ def start_high_low(spark: SparkSession, source: str, out_dir: str, checkpoint: s
                    threshold: float = HIGH_THRESHOLD) -> StreamingQuery:
     """Split parsed readings into 'high' and 'low' tables, progress saved per trigger."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.filter(F.col("reason").isNull()).select(*HIGH_LOW_COLUMNS).persist()
+        batch = batch.filter(F.col("reason").isNull()).select(*HIGH_LOW_COLUMNS)
         hot = F.col("temp") > F.lit(threshold)
         append_new(batch.filter(hot), os.path.join(out_dir, "high"), batch_id)
         append_new(batch.filter(~hot), os.path.join(out_dir, "low"), batch_id)
-        batch.unpersist()
 
-    parsed = parse_feed(stream_table(spark, source, "sensor_feed", max_files_per_trigger))
-    writer = parsed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return follow_messages(spark, source, checkpoint, write, max_files_per_trigger, available_now)
 
 
 def read_output(spark: SparkSession, out_dir: str, name: str, columns: list[str]) -> DataFrame:
