@@ -13,10 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tempest.operators.ingest import READING_COLUMNS, parse_feed
+from tempest.operators.ingest import READING_COLUMNS
 from tempest.operators.windows import merge_sessions, partial_sessions
-from tempest.sources.feeds import stream_table
-from tempest.streaming.ingest import append_new, read_readings
+from tempest.streaming.ingest import append_new, follow_messages, read_readings
 
 GAP_SECONDS = 5
 STRETCHES = "id string, first timestamp, last timestamp, cnt bigint, min_temp double, max_temp double"
@@ -32,15 +31,12 @@ def start_sessions(spark: SparkSession, source: str, out_dir: str, checkpoint: s
     """Keep the sessions of the feed files in ``source``; write ``out_dir``/readings and /stretches."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_new(batch, os.path.join(out_dir, "readings"), batch_id)
+        append_new(batch.where("reason IS NULL").select(*READING_COLUMNS), os.path.join(out_dir, "readings"), batch_id)
         new = read_readings(batch.sparkSession, out_dir, batch_id)
         stretches = partial_sessions(new, ["id"], "rt", gap_s, measures())
         stretches.write.mode("overwrite").parquet(os.path.join(out_dir, "stretches", f"batch={batch_id}"))
 
-    readings = parse_feed(stream_table(spark, source, "sensor_feed", max_files_per_trigger)).where("reason IS NULL").select(*READING_COLUMNS)
-    writer = readings.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return follow_messages(spark, source, checkpoint, write, max_files_per_trigger, available_now)
 
 
 def read_sessions(spark: SparkSession, out_dir: str, gap_s: int = GAP_SECONDS) -> DataFrame:
