@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tempest.operators.ingest import READING_COLUMNS, parse_feed
+from tempest.operators.ingest import READING_COLUMNS, parse_messages
 from tempest.sources.feeds import stream_table
 from tempest.streaming.ingest import append_new
 
@@ -35,8 +35,9 @@ def event_time_readings(spark: SparkSession, source: str, delay: str = "2 second
     Finding copies of a message drops readings behind the watermark. With
     ``copies`` all rows stay, for a writer that finds copies itself.
     """
-    feed = stream_table(spark, source, "sensor_feed", max_files_per_trigger)
-    readings = parse_feed(feed).filter(F.col("reason").isNull()).select(*READING_COLUMNS)
+    # Dealt by message, so that every core parses its share however few files there are.
+    feed = stream_table(spark, source, "sensor_feed", max_files_per_trigger).repartition("msg_id")
+    readings = parse_messages(feed).filter(F.col("reason").isNull()).select(*READING_COLUMNS)
     # One watermark per query: copies of a message share their event time,
     # so deduplication runs under the event-time watermark itself.
     declared = readings.withWatermark("rt", delay)
@@ -88,8 +89,10 @@ def start_window_counts(spark: SparkSession, source: str, out_dir: str, checkpoi
         session = batch.sparkSession
         table = lambda name: os.path.join(out_dir, name)
         batch = batch.persist()
-        append_new(batch, table("readings"), batch_id)
-        batch.unpersist()
+        try:
+            append_new(batch, table("readings"), batch_id)
+        finally:
+            batch.unpersist()
         schema = StructType([*batch.schema.fields, StructField("batch", LongType())])
         readings = session.read.schema(schema).parquet(table("readings")).where(F.col("batch") <= batch_id)
         new = readings.where(F.col("batch") == batch_id)

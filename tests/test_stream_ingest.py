@@ -78,7 +78,7 @@ def test_replay_moves_messages_out_of_the_quarantine(spark, tmp_path):
 
 
 def test_messages_are_dealt_by_id_before_they_are_parsed(spark, tmp_path):
-    from tempest.streaming import ingest
+    from tempest.streaming import ingest, windows
 
     source, seen = str(tmp_path / "source"), []
     # Made-up messages in one file, which one task would read and parse.
@@ -87,4 +87,6 @@ def test_messages_are_dealt_by_id_before_they_are_parsed(spark, tmp_path):
     ingest.follow_messages(spark, source, str(tmp_path / "checkpoint"), write).awaitTermination()
     (count, plan), = seen
     assert count == 20
-    assert plan.index("inline") < plan.index("RepartitionByExpression [msg_id")
+    declared = windows.event_time_readings(spark, source, copies=True)._jdf.queryExecution().analyzed().toString()
+    for text in (plan, declared):
+        assert text.index("inline") < text.index("RepartitionByExpression [msg_id")
