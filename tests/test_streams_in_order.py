@@ -70,3 +70,19 @@ def test_windows_are_revised_wherever_the_feed_is_cut(spark, tmp_path):
         (100, 0, 2, None), (100, 1, 3, 3), (105, 0, 2, None), (120, 0, 2, None), (130, 0, 1, None)]
     rejected = spark.read.parquet(out + "/judged").filter("status = 'rejected'")
     assert sorted(r.ts for r in rejected.collect()) == [100, 102]
+
+
+def test_copies_are_removed_in_one_step(spark, tmp_path):
+    from datetime import datetime, timedelta
+
+    from tempest.streaming.in_order import start_in_order
+
+    source, seen = str(tmp_path / "source"), []
+    # Made-up messages; the second comes twice, and the last one, an hour later, is held back.
+    rows = [(m, datetime(2024, 5, 6, 6) + timedelta(minutes=t), "file", f"a,{m},1.0") for m, t in ((1, 0), (2, 1), (2, 1), (3, 60))]
+    spark.createDataFrame(rows, "msg_id bigint, received_at timestamp, channel string, payload string").coalesce(1).write.parquet(source)
+    apply = lambda turn: seen.append((sorted(r["msg_id"] for r in turn.ready.collect()), turn.ready._jdf.queryExecution().analyzed().toString()))
+    start_in_order(spark, source, str(tmp_path / "out"), str(tmp_path / "checkpoint"), apply).awaitTermination()
+    (ids, plan), = seen
+    assert ids == [1, 2]
+    assert plan.count("Deduplicate") + plan.count("Distinct") == 1
