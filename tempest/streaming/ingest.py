@@ -35,10 +35,11 @@ def append_new(rows: DataFrame, path: str, batch_id: int, keys: tuple[str, ...]
     """
     fresh = rows.withColumn("hour", F.floor(F.unix_micros(time) / F.lit(3_600_000_000)).cast("string"))
     if batch_id:
-        spans = fresh.groupBy("hour").agg(F.min(time).alias("first"), F.max(time).alias("last"))
+        spans = fresh.groupBy("hour").agg(F.unix_micros(F.min(time)).alias("first"), F.unix_micros(F.max(time)).alias("last"))
         met = spans.agg(F.collect_list("hour").alias("hours"), F.min("first").alias("first"), F.max("last").alias("last")).first()
+        first, last = (F.timestamp_micros(F.lit(met[end]).cast("long")) for end in ("first", "last"))
         before = (_written(rows.sparkSession, path, rows.columns)
-                  .where(F.col("hour").isin(met["hours"]) & (F.col("batch") != batch_id) & F.col(time).between(met["first"], met["last"])).select(*keys))
+                  .where(F.col("hour").isin(met["hours"]) & (F.col("batch") != batch_id) & F.col(time).between(first, last)).select(*keys))
         if not before.isEmpty():
             fresh = fresh.join(before, list(keys), "left_anti")
     fresh.distinct().write.mode("overwrite").partitionBy("hour").parquet(os.path.join(path, f"batch={batch_id}"))
