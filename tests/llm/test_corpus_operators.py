@@ -285,6 +285,18 @@ def test_toxicity_on_held_out_texts():
     assert all(0 <= model.score(t, words) <= 1 for t in ODD_TEXTS)
 
 
+def test_toxicity_learns_from_every_labelled_document(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SHARE_BYTES", 200_000)  # several copies of the network
+    rng = random.Random(10)
+    # Made-up labels: "grumbel" and "snarkov" are invented words that only toxic texts hold, "snarkov" one text in six.
+    ids = [r["id"] for r in spark.range(6000).orderBy(F.xxhash64("id")).collect()]
+    toxic = [(i, sentence(rng, 8) + (" grumbel" if n < 5000 else " snarkov"), 1) for n, i in enumerate(ids)]
+    rows = spark.createDataFrame(toxic + [(i + 6000, sentence(rng, 9), 0) for i in ids], "doc_id long, text string, toxic int")
+    model, words = toxicity.learn(rows.drop("toxic"), rows.drop("text")), toxicity.WordRows()
+    judged = [[model.score(f"{sentence(rng, 8)} {word}", words) >= 0.5 for _ in range(50)] for word in ("grumbel", "snarkov", "")]
+    assert [sum(j) >= 48 for j in judged] == [True, True, False] and sum(judged[2]) <= 2
+
+
 def test_empty_table(spark):
     docs = corpus(spark, ["x"]).where("doc_id < 0")
     assert near_duplicates.near_duplicates(spark, docs).count() == 0
