@@ -230,3 +230,27 @@ def test_late_corrections_worked_case(spark):
            for row in lateness.late_corrections(traced, 5, 5, 2).collect()]
     # Only 103 arrives late but within lateness: [100, 105) is corrected to 3.
     assert got == [(3, 100.0, 3)]
+
+
+# Made-up messages, each in its usual form and in another that says the same.
+@pytest.mark.parametrize("usual, other", [
+    ('{"id":"s_1","ts":"7","temp":"15.50"}', '{ "id":"s_1","ts":"7","temp":"15.50"}'),
+    ('{"id":"s_1","ts":7,"temp":-3}', '{ "id":"s_1","ts":7,"temp":-3}'),
+    ('{"id":"s_1","ts":999999999999999999,"temp":1.0}', '{ "id":"s_1","ts":999999999999999999,"temp":1.0}'),
+    ("s_1,0007,15.50,more", " s_1 , 0007 , 15.50 ,more"),
+    ("s_1,999999999999,-0.0", "s_1, 999999999999,-0.0"),
+])
+def test_usual_messages_take_the_short_way_with_the_same_result(spark, usual, other):
+    from tempest.functions.payload import PLAIN_LINE, PLAIN_OBJECT, parse_payload_columns
+    messages = spark.createDataFrame([(usual,), (other,)], "payload string")
+    short = messages.select((F.col("payload").rlike(PLAIN_OBJECT) | F.col("payload").rlike(PLAIN_LINE)).alias("short"))
+    assert [r["short"] for r in short.collect()] == [True, False]
+    first, second = (str(tuple(r)) for r in parse_payload_columns(messages).drop("payload").collect())
+    assert first == second
+
+
+def test_minus_zero_in_an_object_keeps_its_meaning(spark):
+    from tempest.functions.payload import parse_payload_columns
+    rows = [('{"id":"a","ts":1,"temp":-0.0}',), ('{ "id":"a","ts":1,"temp":-0.0}',), ('{"id":"a","ts":1,"temp":"-0.0"}',), ('{"id":"a","ts":01,"temp":2}',)]
+    parsed = parse_payload_columns(spark.createDataFrame(rows, "payload string")).collect()
+    assert [str(r["temp"]) for r in parsed[:3]] == ["0.0", "0.0", "-0.0"] and parsed[3]["reason"] == "bad_json"
