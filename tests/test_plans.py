@@ -51,3 +51,8 @@ def test_parse_stays_in_the_jvm(spark, folder):
 def test_readings_deduplicate_without_second_exchange(spark, folder):
     text = plan(sensor_jobs.load_readings(spark, folder))
     assert text.count("Exchange") == 1
+
+
+def test_shared_readings_are_read_by_column(spark, folder):
+    text = plan(sensor_jobs.load_readings(spark, folder, materialize=True).select("id"))
+    assert "FileScan parquet" in text and "ReadSchema: struct<id:string>" in text
