@@ -17,7 +17,15 @@ def java_split(text: Column, sep: str) -> Column:
     token and a string made only of separators gives none; null gives null.
     ``'a,,b,,'`` -> ``['a', '', 'b']``, ``',a'`` -> ``['', 'a']``.
     """
-    return split_tokens(text, F.lit(sep))
+    if len(sep) != 1:
+        return split_tokens(text, F.lit(sep))
+    # Splitting at a single fixed character needs no regular expression.
+    stripped = F.rtrim(text, F.lit(sep))
+    return (
+        F.when(text == F.lit(""), F.array(F.lit("")))
+        .when(stripped == F.lit(""), F.array().cast("array<string>"))
+        .otherwise(F.split(stripped, sep if sep.isalnum() else f"\\{sep}", -1))
+    )
 
 
 def split_tokens(text: Column, sep: Column) -> Column:

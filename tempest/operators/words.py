@@ -8,10 +8,10 @@ Token arrival order is ``(received_at, line_id, pos)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tempest.functions.text import split_tokens
+from tempest.functions.text import java_split
 from tempest.sources.feeds import spread_small_input
 from tempest.operators.scan import DEFAULT_CHUNK_SECONDS, Running, keyed_scan, time_chunk
 
@@ -19,18 +19,14 @@ TOKEN_ORDER = ["received_at", "line_id", "pos"]
 CHANNEL_SEPARATORS = {"file": " ", "topic": ","}
 
 
-def separator_for(channel) -> F.Column:
-    """The separator of a channel: ' ' for file, ',' for topic."""
-    col = F.col(channel) if isinstance(channel, str) else channel
-    expr = None
-    for name, sep in CHANNEL_SEPARATORS.items():
-        expr = F.when(col == F.lit(name), F.lit(sep)) if expr is None else expr.when(col == F.lit(name), F.lit(sep))
-    return expr
+def split_line(text: Column, channel: Column) -> Column:
+    """The tokens of a line, split at its channel's separator: ' ' for file, ',' for topic; null for other channels."""
+    return F.coalesce(*[F.when(channel == F.lit(name), java_split(text, sep)) for name, sep in CHANNEL_SEPARATORS.items()])
 
 
 def tokens(lines: DataFrame, text_col: str = "line") -> DataFrame:
     """One row per token: line_id, pos (0-based), word, received_at (plus channel)."""
-    split = split_tokens(F.col(text_col), separator_for("channel"))
+    split = split_line(F.col(text_col), F.col("channel"))
     lines = spread_small_input(lines, "line_id")
     return lines.select("line_id", "received_at", "channel", F.posexplode(split).alias("pos", "word")) \
         .select("line_id", F.col("pos").cast("int").alias("pos"), "word", "received_at", "channel")

@@ -26,7 +26,8 @@ def start_word_count(spark: SparkSession, source: str, out_dir: str, checkpoint:
     lines = stream_table(spark, source, "word_feed", max_files_per_trigger)
     if channel:
         lines = lines.filter(F.col("channel") == F.lit(channel))
-    counts = tokens(lines).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
+    # Lines are dealt to all cores before they are split, however few files bring them.
+    counts = tokens(lines.repartition("line_id")).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(

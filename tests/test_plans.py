@@ -5,7 +5,8 @@ import io
 
 import pytest
 
-from tempest.plans import sensor_jobs, word_jobs
+from tempest.plans import sensor_jobs, stream_jobs, word_jobs
+from tempest.streaming.word_count import start_word_count
 from tests.compare import data_dir
 
 
@@ -56,3 +57,12 @@ def test_readings_deduplicate_without_second_exchange(spark, folder):
 def test_shared_readings_are_read_by_column(spark, folder):
     text = plan(sensor_jobs.load_readings(spark, folder, materialize=True).select("id"))
     assert "FileScan parquet" in text and "ReadSchema: struct<id:string>" in text
+
+
+def test_streamed_lines_are_dealt_before_they_are_split(spark, folder, tmp_path):
+    query = start_word_count(spark, stream_jobs.feed_glob(folder, "word_feed"), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        query.explain()
+    assert "hashpartitioning(line_id" in out.getvalue()
