@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tempest.operators.grouped import group_bounds, map_whole_groups
-from tempest.operators.scan import DEFAULT_CHUNK_SECONDS, auto_chunk_seconds, time_chunk
+from tempest.operators.scan import DEFAULT_CHUNK_SECONDS, ChunkBy, chunk_column, sized_chunks
 from tempest.session import ship_library
 
 #: Rows that a task gathers before it adds up those of each key.
@@ -112,8 +112,10 @@ def running_fold(df: DataFrame, keys: list[str], order: list[str], fold: Fold, b
     key, whatever share of the rows the key has.
     """
     keys, part, state, own = list(keys), [*keys, _CHUNK], _names(fold.accumulator), df.columns
-    width = chunk_seconds or auto_chunk_seconds(df, keys, order[0])
-    rows = df.withColumn(_CHUNK, time_chunk(order[0], width))
+    chunk = ChunkBy(order[0], chunk_seconds) if chunk_seconds else sized_chunks(df, keys, order[0])
+    rows = df.withColumn(_CHUNK, chunk_column(df, keys, chunk))
+    # Only the chunks of busy keys have others before them.
+    cut = rows if chunk.busy is None else rows.where(F.col(keys[0]).isin(*chunk.busy))
     head = T.StructType([rows.schema[c] for c in part])
     states = T.StructType([*head, *T.StructType.fromDDL(fold.accumulator)])
 
@@ -124,7 +126,7 @@ def running_fold(df: DataFrame, keys: list[str], order: list[str], fold: Fold, b
         later = np.setdiff1d(np.arange(len(frame)), bounds[:-1])
         return pd.concat([_plain(frame[part].iloc[later]), _plain(acc.iloc[later - 1])], axis=1)
 
-    totals = map_whole_groups(rows, part, order, _totals(fold, part, ordered=True), states)
+    totals = map_whole_groups(cut, part, order, _totals(fold, part, ordered=True), states)
     carry = map_whole_groups(totals, keys, [_CHUNK], carried, states)
     carry = carry.select(*[F.col(c).alias(f"__{i}") for i, c in enumerate(part)], F.struct(*state).alias("__carry"))
     same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"__{i}")) for i, c in enumerate(part)])
